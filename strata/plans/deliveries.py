@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import batch_date, day, exact_rate, to_money
-from strata.sources.tables import read_table
+from strata.plans.sales import ORDER_COLUMNS
+from strata.sources.landing import delivery_preview, export_dated_csv, landed_dates
+from strata.sources.tables import fresh_dir, read_table
 
 LATE_AFTER_DAYS = 30
 
@@ -140,3 +142,19 @@ def run_quarantine_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataF
     raw_c, raw_o = _landed(spark, tables_dir)
     orders = quarantine_rate_by_batch(raw_c, raw_o).where(F.col("entity") == "orders")
     return quarantine_rate_anomalies(orders)
+
+
+def run_delivery_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    columns = [c for c in ORDER_COLUMNS if not c.startswith("_")]
+    return delivery_preview(read_table(spark, tables_dir, "landed_orders"), columns, n)
+
+
+def run_export_dated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every batch date's orders as dated CSV files, write the first date again, and count what landed."""
+    columns = [c for c in ORDER_COLUMNS if not c.startswith("_")]
+    orders = read_table(spark, tables_dir, "landed_orders").withColumn("batch_date", batch_date("_source_file"))
+    landing = fresh_dir(spark, "export")
+    export_dated_csv(orders, landing, "orders", "batch_date", columns)
+    first_day = orders.agg(F.min("batch_date")).scalar()
+    export_dated_csv(orders.where(F.col("batch_date") == first_day), landing, "orders", "batch_date", columns)
+    return landed_dates(landing, spark, "orders")

@@ -179,3 +179,24 @@ def run_silver_orders_as_of(spark: SparkSession, tables_dir: str, as_of: datetim
     """Refined orders as they stood after the last run at or before ``as_of``."""
     raw = read_table(spark, tables_dir, "landed_orders")
     return refine_orders(raw.where(F.col("_ingested_at") <= instant(as_of)))
+
+
+def merge_versions(state: DataFrame, new_rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Upsert new rows into a latest-version state: a stored row is replaced only by a row that wins."""
+    return latest_per_key(state.unionByName(new_rows), [key], order)
+
+
+def run_merge_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply each delivery run's order rows, in arrival order, to a stored latest-version state.
+
+    Every run reads the stored state, merges its own rows and publishes a new state version, so the
+    state never has to be rebuilt from all history; the last version is the result.
+    """
+    raw = read_table(spark, tables_dir, "landed_orders").select(*ORDER_COLUMNS)
+    runs = [r[0] for r in raw.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
+    store = TableStore(spark, fresh_dir(spark, "order_state"))
+    store.publish(raw.where(F.lit(False)), "latest_orders")
+    for stamp in runs:
+        state = store.read("latest_orders")
+        store.publish(merge_versions(state, raw.where(F.col("_ingested_at") == F.lit(stamp)), "order_id", ORDER_VERSION_ORDER), "latest_orders")
+    return store.read("latest_orders")

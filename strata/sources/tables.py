@@ -45,6 +45,7 @@ class Hdfs:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -68,6 +69,15 @@ class Hdfs:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
+    def rename_over(self, src: str, dst: str) -> None:
+        """Move ``src`` to ``dst``, replacing ``dst`` if it exists, in one file-system rename."""
+        jvm = self._jvm
+        fs_api = jvm.org.apache.hadoop.fs
+        context = fs_api.FileContext.getFileContext(self._fs(dst).getUri(), self._conf)
+        options = self._gateway.new_array(fs_api.Options.Rename, 1)
+        options[0] = fs_api.Options.Rename.OVERWRITE
+        context.rename(self._path(src), self._path(dst), options)
+
     def delete(self, path: str, recursive: bool = True) -> bool:
         return bool(self._fs(path).delete(self._path(path), recursive))
 
