@@ -59,7 +59,8 @@ def dependency_levels(tasks: DataFrame, max_rounds: int | None = None) -> DataFr
         ).checkpoint()
         if resolved.isEmpty():
             break
-        known = known.unionByName(resolved).checkpoint()
+        # A union of checkpointed pieces keeps the lineage flat without another write.
+        known = known.unionByName(resolved)
         frontier = resolved
     return (
         nodes.join(known, ["job_id", "task_key"], "left")

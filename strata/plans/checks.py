@@ -12,17 +12,39 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_rate
 from strata.plans import sales
 from strata.sources.tables import TableStore, fresh_dir, read_table
 
+# Descriptions stored with the published tables.
+TABLE_COMMENTS = {
+    "silver_customers": "Refined customers: latest version per customer, segment normalised, valid email only",
+    "silver_orders": "Refined orders: latest version per order, positive typed amounts only",
+    "gold_customer_sales_summary": "Per customer: total, count, average and latest date of completed orders",
+}
+
 QUARANTINE_THRESHOLD = 0.20
 TOTALS_TOLERANCE = Decimal("0.01")
 
 
+def quarantine_rate(raw_rows: Column, refined_rows: Column) -> Column:
+    """Share of raw rows missing from the refined table; 0.0 when there are no raw rows, never clamped."""
+    return exact_rate(raw_rows - refined_rows, raw_rows)
+
+
+def rate_below(rate: Column, threshold: float = QUARANTINE_THRESHOLD) -> Column:
+    """Strictly below the threshold: a rate equal to it fails."""
+    return rate < F.lit(threshold)
+
+
+def totals_agree(a: Column, b: Column, tolerance: Decimal = TOTALS_TOLERANCE) -> Column:
+    """Absolute difference strictly below the tolerance, in the inputs' own (decimal) arithmetic."""
+    return F.abs(a - b) < F.lit(tolerance)
+
+
 class ValidationError(RuntimeError):
     """Raised once after all checks ran, naming every failed check."""
 
@@ -45,13 +67,13 @@ def quarantine_rates(pairs: Sequence[tuple[str, DataFrame, DataFrame]], threshol
     The rate uses whole-table counts, so superseded versions count as lost; it is not clamped.
     """
     counts = reduce(DataFrame.unionByName, [row_counts(e, raw, refined) for e, raw, refined in pairs])
-    rate = exact_rate(F.col("raw_rows") - F.col("refined_rows"), F.col("raw_rows"))
+    rate = quarantine_rate(F.col("raw_rows"), F.col("refined_rows"))
     return counts.select(
         "entity",
         "raw_rows",
         "refined_rows",
         rate.alias("rate"),
-        (rate < F.lit(threshold)).alias("passed"),
+        rate_below(rate, threshold).alias("passed"),
     )
 
 
@@ -74,7 +96,7 @@ def reconcile_totals(
         "gold_total",
         "silver_total",
         difference.alias("difference"),
-        (difference < F.lit(tolerance)).alias("passed"),
+        totals_agree(F.col("gold_total"), F.col("silver_total"), tolerance).alias("passed"),
     )
 
 
@@ -143,10 +165,11 @@ def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_layers(store: TableStore, raw_customers: DataFrame, raw_orders: DataFrame) -> dict[str, DataFrame]:
     """Write the refined tables, then the summary computed from the stored refined tables."""
-    store.publish(sales.refine_customers(raw_customers), "silver_customers")
-    store.publish(sales.refine_orders(raw_orders), "silver_orders")
+    store.publish(sales.refine_customers(raw_customers), "silver_customers", TABLE_COMMENTS["silver_customers"])
+    store.publish(sales.refine_orders(raw_orders), "silver_orders", TABLE_COMMENTS["silver_orders"])
     customers, orders = store.read("silver_customers"), store.read("silver_orders")
-    store.publish(sales.customer_sales_summary(customers, orders), "gold_customer_sales_summary")
+    summary = sales.customer_sales_summary(customers, orders)
+    store.publish(summary, "gold_customer_sales_summary", TABLE_COMMENTS["gold_customer_sales_summary"])
     return {"customers": customers, "orders": orders, "summary": store.read("gold_customer_sales_summary")}
 
 

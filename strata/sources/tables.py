@@ -127,12 +127,21 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def publish(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` as the next version of ``name`` and return its folder."""
+    def publish(self, df: DataFrame, name: str, comment: str | None = None) -> str:
+        """Write ``df`` as the next version of ``name`` and return its folder.
+
+        A ``comment`` describes the table; it is kept in ``<table>/_COMMENT`` beside the versions.
+        """
         version = f"{self.table_dir(name)}/v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(version)
+        if comment is not None:
+            self.fs.write_text(f"{self.table_dir(name)}/_COMMENT", comment)
         return version
 
+    def comment(self, name: str) -> str | None:
+        path = f"{self.table_dir(name)}/_COMMENT"
+        return self.fs.read_text(path) if self.fs.exists(path) else None
+
     def current(self, name: str) -> str | None:
         """Folder of the newest committed version, or None when nothing was published."""
         versions = sorted(
