@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import day, days_before, instant, utc_date
+from strata.operators import sequences
 from strata.sources.tables import read_table
 
 AS_OF = "2026-12-31T12:00:00+00:00"
@@ -184,27 +185,17 @@ def job_failure_rates(
 def consecutive_failure_streaks(run_summary: DataFrame, min_length: int = 3) -> DataFrame:
     """Maximal runs of consecutive failed or timed-out runs of a job, of at least ``min_length``.
 
-    Gaps and islands: within a job ordered by (start_time, run_id), the difference between a run's
-    position among all runs and its position among failed runs is constant along a streak.
+    Runs of a job are ordered by (start_time, run_id); any other final state ends a streak. The
+    sequence work is split by range, so a job with a large share of all runs uses many tasks.
     """
-    finished = run_summary.where(F.col("result_state").isNotNull()).select(
-        "job_id", "run_id", "start_time", F.col("result_state").isin(*FAILED_STATES).alias("_failed")
-    )
-    order = ["start_time", "run_id"]
-    position = F.row_number().over(Window.partitionBy("job_id").orderBy(*order))
-    position_in_kind = F.row_number().over(Window.partitionBy("job_id", "_failed").orderBy(*order))
-    islands = finished.withColumn("_island", position - position_in_kind).where("_failed")
-    streaks = islands.groupBy("job_id", "_island").agg(
-        F.min(F.struct("start_time", "run_id")).alias("_first"),
-        F.max("start_time").alias("streak_end"),
-        F.count(F.lit(1)).alias("runs"),
-    )
-    return streaks.where(F.col("runs") >= min_length).select(
+    finished = run_summary.where(F.col("result_state").isNotNull())
+    found = sequences.streaks(finished, "job_id", ["start_time", "run_id"], F.col("result_state").isin(*FAILED_STATES))
+    return found.where(F.col("length") >= min_length).select(
         "job_id",
         F.col("_first.run_id").alias("first_run_id"),
         F.col("_first.start_time").alias("streak_start"),
-        "streak_end",
-        "runs",
+        F.col("_last.start_time").alias("streak_end"),
+        F.col("length").cast("bigint").alias("runs"),
     )
 
 

@@ -50,3 +50,22 @@ QUERIES = {
 def test_matches_reference_sql(spark, sf001, odd, name):
     for tables in (sf001, odd):
         assert_same_rows(QUERIES[name](spark, tables), tables, reference_sql(name))
+
+
+def test_streaks_cross_partition_boundaries(spark):
+    """A single job whose runs span many range partitions gives the same streaks as a sequential scan."""
+    from datetime import datetime, timedelta
+
+    from strata.plans import monitoring
+
+    states = ["FAILED"] * 5 + ["SUCCEEDED"] + ["TIMED_OUT", "FAILED", "FAILED"] + ["CANCELLED"] + ["FAILED"] * 2 + ["SUCCEEDED"] + ["FAILED"] * 7
+    start = datetime(2026, 10, 1)
+    rows = [(i, "hot", start + timedelta(hours=i), s) for i, s in enumerate(states)]
+    rows += [(100 + i, "other", start + timedelta(hours=i), "FAILED") for i in range(4)]
+    summary = spark.createDataFrame(rows, "run_id long, job_id string, start_time timestamp, result_state string")
+    got = sorted((r.job_id, r.first_run_id, r.runs) for r in monitoring.consecutive_failure_streaks(summary).collect())
+    assert got == [("hot", 0, 5), ("hot", 6, 3), ("hot", 13, 7), ("other", 100, 4)]
+    from strata.operators import sequences
+
+    found = sequences.streaks(summary, "job_id", ["start_time", "run_id"], summary.result_state.isin("FAILED", "TIMED_OUT"), partitions=7)
+    assert sorted((r.job_id, r._first.run_id, r.length) for r in found.collect() if r.length >= 3) == got
