@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators import sequences
 from strata.plans import sales
 from strata.sources.tables import read_table
 
@@ -94,39 +95,42 @@ def top_customers_by_sales(summary: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def customer_version_history(raw_customers: DataFrame) -> DataFrame:
-    """Validity intervals of each customer's distinct consecutive (name, email, segment) values."""
-    order = [F.col(c).asc_nulls_first() for c in sales.CUSTOMER_VERSION_ORDER]
-    per_key = Window.partitionBy("customer_id").orderBy(*order)
-    values = F.struct("name", "email", "segment")
-    changes = (
-        raw_customers.where(F.col("customer_id").isNotNull())
-        .select("customer_id", *sales.CUSTOMER_VERSION_ORDER)
-        .withColumn("_previous", F.lag(values).over(per_key))
-        .where(F.col("_previous").isNull() | ~values.eqNullSafe(F.col("_previous")))
+    """Validity intervals of each customer's distinct consecutive (name, email, segment) values.
+
+    Rows of a customer are ordered by the version order (ascending, nulls first); a row equal to the
+    one before it in (name, email, segment) is not a new version. The sequence steps are split by
+    range (``strata.operators.sequences``), so a customer with very many rows uses many tasks.
+    """
+    order = sales.CUSTOMER_VERSION_ORDER
+    rows = sequences.ranged(
+        raw_customers.where(F.col("customer_id").isNotNull()).select("customer_id", *order), "customer_id", order
     )
-    versions = Window.partitionBy("customer_id").orderBy(*order)
-    return changes.select(
+    values = F.struct("name", "email", "segment")
+    changed = sequences.neighbours(rows, "customer_id", order, ["name", "email", "segment"]).where(
+        F.col("_prev").isNull() | ~values.eqNullSafe(F.col("_prev"))
+    ).drop("_prev", "_next")
+    numbered = sequences.running_count(changed, "customer_id", order, name="version")
+    linked = sequences.neighbours(numbered, "customer_id", order, ["_ingested_at"])
+    return linked.select(
         "customer_id",
-        F.row_number().over(versions).cast("int").alias("version"),
+        F.col("version").cast("int").alias("version"),
         "name",
         "email",
         "segment",
         F.col("_ingested_at").alias("valid_from"),
-        F.lead("_ingested_at").over(versions).alias("valid_to"),
-        F.lead(F.lit(1)).over(versions).isNull().alias("is_current"),
+        F.col("_next._ingested_at").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
     )
 
 
 def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
     """Counts of status changes between neighbouring delivered versions of the same order."""
-    order = [F.col(c).asc_nulls_first() for c in sales.ORDER_VERSION_ORDER]
-    per_key = Window.partitionBy("order_id").orderBy(*order)
-    steps = (
-        raw_orders.where(F.col("order_id").isNotNull())
-        .select("order_id", "status", F.lag("status").over(per_key).alias("from_status"), F.row_number().over(per_key).alias("_i"))
-        .where((F.col("_i") > 1) & ~F.col("from_status").eqNullSafe(F.col("status")))
+    order = sales.ORDER_VERSION_ORDER
+    rows = sequences.ranged(raw_orders.where(F.col("order_id").isNotNull()).select("order_id", *order), "order_id", order)
+    steps = sequences.neighbours(rows, "order_id", order, ["status"]).where(
+        F.col("_prev").isNotNull() & ~F.col("_prev.status").eqNullSafe(F.col("status"))
     )
-    return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
+    return steps.groupBy(F.col("_prev.status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")
     )
 

@@ -69,3 +69,21 @@ def test_streaks_cross_partition_boundaries(spark):
 
     found = sequences.streaks(summary, "job_id", ["start_time", "run_id"], summary.result_state.isin("FAILED", "TIMED_OUT"), partitions=7)
     assert sorted((r.job_id, r._first.run_id, r.length) for r in found.collect() if r.length >= 3) == got
+
+
+def test_sequence_helpers_stitch_partition_edges(spark):
+    """One hot key spread over many range partitions: neighbours and running counts match a sequential scan."""
+    from strata.operators import sequences
+
+    rows = [("hot", i, f"s{i % 3}") for i in range(200)] + [("a", i, "x") for i in range(3)] + [("z", i, "y") for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    r = sequences.ranged(df, "k", ["t"], partitions=9)
+    assert r.where("k = 'hot'").select("_part").distinct().count() > 3
+    got = sequences.running_count(sequences.neighbours(r, "k", ["t"], ["v"]), "k", ["t"]).collect()
+    for row in got:
+        assert row._count == row.t + 1
+        assert (row._prev is None) == (row.t == 0)
+        if row._prev is not None:
+            assert row._prev.v == dict(((k, t), v) for k, t, v in rows)[(row.k, row.t - 1)]
+        last = max(t for k, t, _ in rows if k == row.k)
+        assert (row._next is None) == (row.t == last)
