@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import batch_date, day, exact_rate, to_money
+from strata.functions.columns import batch_date, day, exact_rate, file_name, to_money, utc_date
 from strata.plans.sales import ORDER_COLUMNS
 from strata.sources.landing import delivery_preview, export_dated_csv, landed_dates
 from strata.sources.tables import fresh_dir, read_table
@@ -158,3 +158,30 @@ def run_export_dated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_day = orders.agg(F.min("batch_date")).scalar()
     export_dated_csv(orders.where(F.col("batch_date") == first_day), landing, "orders", "batch_date", columns)
     return landed_dates(landing, spark, "orders")
+
+
+def delivery_lag_by_file(tables: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Per delivered file: its batch date, when it was first taken, how many days after its batch date,
+    and whether its name marks it as a late second file or a resend."""
+    parts = []
+    for entity, df in tables:
+        per_file = df.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows"), F.min("_ingested_at").alias("first_taken_at"))
+        name = file_name("_source_file")
+        kind = F.when(name.rlike(r"_late\.[^.]*$"), F.lit("late")).when(name.rlike(r"_r\d+\.[^.]*$"), F.lit("resent")).otherwise(F.lit("regular"))
+        parts.append(
+            per_file.select(
+                F.lit(entity).alias("entity"),
+                "_source_file",
+                batch_date("_source_file").alias("batch_date"),
+                kind.alias("kind"),
+                "rows",
+                "first_taken_at",
+                F.datediff(utc_date("first_taken_at"), batch_date("_source_file")).alias("lag_days"),
+            )
+        )
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def run_delivery_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw_c, raw_o = _landed(spark, tables_dir)
+    return delivery_lag_by_file([("customers", raw_c), ("orders", raw_o)])

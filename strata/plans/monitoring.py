@@ -298,3 +298,47 @@ def run_usage_pivot_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dataflow_update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dataflow_update_summary(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"))
+
+
+def usage_corrections_by_date(usage: DataFrame) -> DataFrame:
+    """Per usage date: quantity first billed, retracted and restated, the net, and the records corrected.
+
+    Repeated record ids count once; the net equals the sum over all record types.
+    """
+    distinct = usage.dropDuplicates(["record_id"])
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("record_type") == kind, F.col("usage_quantity"))).cast("decimal(28,2)"), zero)
+
+    return distinct.groupBy("usage_date").agg(
+        total("ORIGINAL").alias("original"),
+        total("RETRACTION").alias("retracted"),
+        total("RESTATEMENT").alias("restated"),
+        F.sum("usage_quantity").cast("decimal(28,2)").alias("net"),
+        F.count_if(F.col("record_type") == "RETRACTION").alias("corrections"),
+    )
+
+
+def pipeline_update_durations(updates: DataFrame, pipeline_names: DataFrame) -> DataFrame:
+    """Per pipeline over all updates: finished updates, and their mean and longest duration in seconds."""
+    per_update = updates.groupBy("update_id").agg(
+        F.min("pipeline_id").alias("pipeline_id"),
+        F.min("period_start_time").alias("start"),
+        F.max("period_end_time").alias("end"),
+        final_state().alias("state"),
+    ).where(F.col("state").isNotNull())
+    seconds = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(1_000_000.0)
+    per_pipeline = per_update.groupBy("pipeline_id").agg(
+        F.count(F.lit(1)).alias("updates"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds")
+    )
+    names = current_names(pipeline_names, "pipeline_id").select("pipeline_id", "name")
+    return per_pipeline.join(names, "pipeline_id", "left").select("pipeline_id", "name", "updates", "mean_seconds", "max_seconds")
+
+
+def run_usage_corrections_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage_corrections_by_date(read_table(spark, tables_dir, "usage_records"))
+
+
+def run_pipeline_update_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline_update_durations(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"))

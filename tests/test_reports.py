@@ -43,6 +43,9 @@ QUERIES = {
     "usage_by_job_name": monitoring.run_usage_by_job_name,
     "usage_pivot_by_sku": monitoring.run_usage_pivot_by_sku,
     "dataflow_update_summary": monitoring.run_dataflow_update_summary,
+    "delivery_lag_by_file": deliveries.run_delivery_lag_by_file,
+    "usage_corrections_by_date": monitoring.run_usage_corrections_by_date,
+    "pipeline_update_durations": monitoring.run_pipeline_update_durations,
 }
 
 
