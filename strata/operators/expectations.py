@@ -58,6 +58,17 @@ def apply_expectations(df: DataFrame, rules: Sequence[Expectation], observation:
     return df.where(_all_hold(drops)) if drops else df
 
 
+def observed_counts(spark, observation: Observation, rules: Sequence[Expectation], dataset: str) -> DataFrame:
+    """The counts an ``apply_expectations`` observation recorded, as ``expectation_metrics`` rows.
+
+    Only valid after an action on the observed DataFrame has finished.
+    """
+    values = observation.get
+    checked = int(values.get("checked", 0))
+    rows = [(dataset, r.name, r.action, checked, checked - int(values.get(r.name, 0)), int(values.get(r.name, 0))) for r in rules]
+    return spark.createDataFrame(rows, "dataset string, rule string, action string, checked bigint, passed bigint, failed bigint")
+
+
 def expectation_metrics(df: DataFrame, rules: Sequence[Expectation], dataset: str) -> DataFrame:
     """One row per rule: ``dataset, rule, action, checked, passed, failed``, from a single aggregate."""
     counts = df.agg(

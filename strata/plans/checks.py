@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_rate
+from strata.operators.expectations import observed_counts
 from strata.plans import sales
 from strata.sources.tables import TableStore, fresh_dir, read_table
 
@@ -165,8 +166,14 @@ def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_layers(store: TableStore, raw_customers: DataFrame, raw_orders: DataFrame) -> dict[str, DataFrame]:
     """Write the refined tables, then the summary computed from the stored refined tables."""
-    store.publish(sales.refine_customers(raw_customers), "silver_customers", TABLE_COMMENTS["silver_customers"])
-    store.publish(sales.refine_orders(raw_orders), "silver_orders", TABLE_COMMENTS["silver_orders"])
+    seen_c, seen_o = Observation("silver_customers"), Observation("silver_orders")
+    store.publish(sales.refine_customers(raw_customers, seen_c), "silver_customers", TABLE_COMMENTS["silver_customers"])
+    store.publish(sales.refine_orders(raw_orders, seen_o), "silver_orders", TABLE_COMMENTS["silver_orders"])
+    spark = raw_customers.sparkSession
+    counts = observed_counts(spark, seen_c, sales.CUSTOMER_RULES, "customers").unionByName(
+        observed_counts(spark, seen_o, sales.ORDER_RULES, "orders")
+    )
+    store.publish(counts, "rule_counts")
     customers, orders = store.read("silver_customers"), store.read("silver_orders")
     summary = sales.customer_sales_summary(customers, orders)
     store.publish(summary, "gold_customer_sales_summary", TABLE_COMMENTS["gold_customer_sales_summary"])

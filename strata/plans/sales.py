@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import instant, normalise_label, to_money
 from strata.operators.dedup import latest_per_key
-from strata.operators.expectations import DROP, WARN, Expectation, apply_expectations
+from strata.operators.expectations import DROP, WARN, Expectation, apply_expectations, observed_counts
 from strata.sources.tables import TableStore, fresh_dir, read_table
 
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "segment", "_source_file", "_ingested_at"]
@@ -142,9 +142,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "landed_customers"), read_table(spark, tables_dir, "landed_orders")
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _published(spark: SparkSession, df: DataFrame, name: str, counts=None) -> DataFrame:
+    """Publish ``df``; with ``counts`` (a function run after the write) also publish its rule counts."""
     store = TableStore(spark, fresh_dir(spark, "tables"))
     store.publish(df, name)
+    if counts is not None:
+        store.publish(counts(), f"{name}_rule_counts")
     return store.read(name)
 
 
@@ -157,16 +160,18 @@ def run_latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_refine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the refined customer table and return it; the rule counts are kept in an observation."""
+    """Write the refined customer table and its rule counts (measured during the same write); return the table."""
     observation = Observation("refine_customers")
     refined = refine_customers(read_table(spark, tables_dir, "landed_customers"), observation)
-    return _published(spark, refined, "silver_customers")
+    return _published(
+        spark, refined, "silver_customers", lambda: observed_counts(spark, observation, CUSTOMER_RULES, "customers")
+    )
 
 
 def run_refine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     observation = Observation("refine_orders")
     refined = refine_orders(read_table(spark, tables_dir, "landed_orders"), observation)
-    return _published(spark, refined, "silver_orders")
+    return _published(spark, refined, "silver_orders", lambda: observed_counts(spark, observation, ORDER_RULES, "orders"))
 
 
 def run_customer_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

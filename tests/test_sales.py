@@ -119,3 +119,18 @@ def test_latest_plan_limits_before_the_shuffle(spark, sf0001):
     plan = sales.latest_orders(read_table(spark, sf0001, "landed_orders"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "Python" not in plan
+
+
+def test_rule_counts_observed_during_the_write(spark, sf001):
+    """The counts an observation records while writing equal the rule counts of a separate aggregate."""
+    from pyspark.sql import Observation
+
+    from strata.operators.expectations import observed_counts
+    from strata.plans import quality
+    from strata.sources.tables import read_table
+
+    expected = {(r.rule, r.checked, r.failed) for r in quality.run_rule_violation_counts(spark, sf001).collect() if r.dataset == "orders"}
+    seen = Observation("orders_check")
+    sales.refine_orders(read_table(spark, sf001, "landed_orders"), seen).write.format("noop").mode("overwrite").save()
+    got = {(r.rule, r.checked, r.failed) for r in observed_counts(spark, seen, sales.ORDER_RULES, "orders").collect()}
+    assert got == expected
