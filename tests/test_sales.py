@@ -134,3 +134,19 @@ def test_rule_counts_observed_during_the_write(spark, sf001):
     sales.refine_orders(read_table(spark, sf001, "landed_orders"), seen).write.format("noop").mode("overwrite").save()
     got = {(r.rule, r.checked, r.failed) for r in observed_counts(spark, seen, sales.ORDER_RULES, "orders").collect()}
     assert got == expected
+
+
+def test_merging_a_run_twice_changes_nothing(spark, odd):
+    from strata.sources.tables import read_table
+
+    raw = read_table(spark, odd, "landed_orders").select(*sales.ORDER_COLUMNS)
+    stamps = sorted(r[0] for r in raw.select("_ingested_at").distinct().collect())
+    early = raw.where(F.col("_ingested_at") < stamps[len(stamps) // 2])
+    late_run = raw.where(F.col("_ingested_at") == stamps[-1])
+    state = sales.latest_orders(early)
+    once = sales.merge_versions(state, late_run, "order_id", sales.ORDER_VERSION_ORDER)
+    twice = sales.merge_versions(once, late_run, "order_id", sales.ORDER_VERSION_ORDER)
+    assert sorted(once.collect(), key=repr) == sorted(twice.collect(), key=repr)
+    # An older run arriving after a newer one loses wherever the newer version exists.
+    replayed = sales.merge_versions(once, raw.where(F.col("_ingested_at") == stamps[0]), "order_id", sales.ORDER_VERSION_ORDER)
+    assert sorted(replayed.collect(), key=repr) == sorted(sales.latest_orders(raw.where((F.col("_ingested_at") < stamps[len(stamps) // 2]) | (F.col("_ingested_at") == stamps[-1]))).collect(), key=repr)
