@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from strata.functions.columns import instant, normalise_label, to_money
 from strata.operators.dedup import latest_per_key
 from strata.operators.expectations import DROP, WARN, Expectation, apply_expectations, observed_counts
+from strata.sources.logs import KeyedLog
 from strata.sources.tables import TableStore, fresh_dir, read_table
 
+ORDER_ROWS = (
+    "order_id string, customer_id string, amount double, status string, order_date date, _source_file string, _ingested_at timestamp"
+)
 CUSTOMER_COLUMNS = ["customer_id", "name", "email", "segment", "_source_file", "_ingested_at"]
 ORDER_COLUMNS = ["order_id", "customer_id", "amount", "status", "order_date", "_source_file", "_ingested_at"]
 
@@ -191,17 +195,16 @@ def merge_versions(state: DataFrame, new_rows: DataFrame, key: str, order: list[
     return latest_per_key(state.unionByName(new_rows), [key], order)
 
 
-def run_merge_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_merge_order_versions(spark: SparkSession, tables_dir: str, compact_every: int = 16) -> DataFrame:
     """Apply each delivery run's order rows, in arrival order, to a stored latest-version state.
 
-    Every run reads the stored state, merges its own rows and publishes a new state version, so the
-    state never has to be rebuilt from all history; the last version is the result.
+    The state is a ``KeyedLog`` ranked by the version order: a run appends only its own rows, a stored
+    row is displaced only by a row that wins, and every ``compact_every`` runs a snapshot of the
+    winners bounds what later reads scan. Writing a run again replaces that run's rows.
     """
     raw = read_table(spark, tables_dir, "landed_orders").select(*ORDER_COLUMNS)
     runs = [r[0] for r in raw.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
-    store = TableStore(spark, fresh_dir(spark, "order_state"))
-    store.publish(raw.where(F.lit(False)), "latest_orders")
-    for stamp in runs:
-        state = store.read("latest_orders")
-        store.publish(merge_versions(state, raw.where(F.col("_ingested_at") == F.lit(stamp)), "order_id", ORDER_VERSION_ORDER), "latest_orders")
-    return store.read("latest_orders")
+    state = KeyedLog(fresh_dir(spark, "order_state"), ["order_id"], ORDER_VERSION_ORDER, compact_every)
+    for run_id, stamp in enumerate(runs):
+        state.append(raw.where(F.col("_ingested_at") == F.lit(stamp)), run_id)
+    return state.read(spark, ORDER_ROWS).select(*ORDER_COLUMNS)

@@ -150,3 +150,23 @@ def test_merging_a_run_twice_changes_nothing(spark, odd):
     # An older run arriving after a newer one loses wherever the newer version exists.
     replayed = sales.merge_versions(once, raw.where(F.col("_ingested_at") == stamps[0]), "order_id", sales.ORDER_VERSION_ORDER)
     assert sorted(replayed.collect(), key=repr) == sorted(sales.latest_orders(raw.where((F.col("_ingested_at") < stamps[len(stamps) // 2]) | (F.col("_ingested_at") == stamps[-1]))).collect(), key=repr)
+
+
+def test_keyed_log_keeps_winners_across_snapshots_and_tombstones(spark, odd):
+    from strata.sources.logs import DELETED, KeyedLog
+    from strata.sources.tables import fresh_dir, read_table
+
+    raw = read_table(spark, odd, "landed_orders").select(*sales.ORDER_COLUMNS)
+    log = KeyedLog(fresh_dir(spark, "log_test"), ["order_id"], sales.ORDER_VERSION_ORDER, compact_every=2)
+    parts = [raw.where(F.pmod(F.xxhash64("_source_file", "order_id"), F.lit(5)) == i) for i in range(5)]
+    for i, part in enumerate(reversed(parts)):
+        log.append(part, i)
+    log.append(parts[0], 4)
+    assert sorted(log.read(spark).collect(), key=repr) == sorted(sales.latest_orders(raw).collect(), key=repr)
+
+    summary = KeyedLog(fresh_dir(spark, "log_test"), ["k"], None, compact_every=2)
+    summary.append(spark.createDataFrame([("a", 1, False), ("b", 2, False)], f"k string, v int, {DELETED} boolean"), 0)
+    summary.append(spark.createDataFrame([("a", None, True)], f"k string, v int, {DELETED} boolean"), 1)
+    summary.append(spark.createDataFrame([("b", 3, False)], f"k string, v int, {DELETED} boolean"), 2)
+    assert sorted(tuple(r) for r in summary.read(spark).collect()) == [("b", 3)]
+    assert sorted(tuple(r) for r in summary.read(spark, upto=0).collect()) == [("a", 1), ("b", 2)]
