@@ -46,9 +46,32 @@ QUERIES = {
     "delivery_lag_by_file": deliveries.run_delivery_lag_by_file,
     "usage_corrections_by_date": monitoring.run_usage_corrections_by_date,
     "pipeline_update_durations": monitoring.run_pipeline_update_durations,
+    "delivery_preview": deliveries.run_delivery_preview,
 }
 
 
+def test_export_and_merge_match_reference_sql(spark, odd):
+    from strata.plans import sales
+
+    assert_same_rows(deliveries.run_export_dated_csv(spark, odd), odd, reference_sql("export_dated_csv"))
+    assert_same_rows(sales.run_merge_order_versions(spark, odd), odd, reference_sql("merge_order_versions"))
+
+
+def test_exported_files_keep_values_exactly(spark, odd):
+    """Dated files read back with the ingest schema give the delivered order rows, spaces and case kept."""
+    from strata.functions.columns import batch_date
+    from strata.plans.sales import ORDER_COLUMNS
+    from strata.sources import landing
+    from strata.sources.tables import fresh_dir, read_table
+
+    columns = [c for c in ORDER_COLUMNS if not c.startswith("_")]
+    orders = read_table(spark, odd, "landed_orders").withColumn("batch_date", batch_date("_source_file"))
+    folder = fresh_dir(spark, "export_test")
+    landing.export_dated_csv(orders, folder, "orders", "batch_date", columns)
+    back = spark.read.schema(landing.ORDER_SCHEMA).options(**landing.READ_OPTIONS).csv(landing.entity_glob(folder, "orders"))
+    assert sorted(back.collect(), key=repr) == sorted(orders.select(*columns).collect(), key=repr)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, sf001, odd, name):
     for tables in (sf001, odd):
