@@ -342,3 +342,18 @@ def run_usage_corrections_by_date(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_pipeline_update_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline_update_durations(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"))
+
+
+def usage_by_pipeline_name(usage: DataFrame, pipeline_names: DataFrame) -> DataFrame:
+    """Total usage and record count per pipeline id over all time, with the pipeline's current name."""
+    per_pipeline = (
+        usage.where(F.col("usage_metadata.pipeline_id").isNotNull())
+        .groupBy(F.col("usage_metadata.pipeline_id").alias("pipeline_id"))
+        .agg(F.sum("usage_quantity").cast("decimal(28,2)").alias("total_usage"), F.count(F.lit(1)).alias("records"))
+    )
+    names = current_names(pipeline_names, "pipeline_id").select("pipeline_id", "name")
+    return per_pipeline.join(names, "pipeline_id", "left").select("pipeline_id", "name", "total_usage", "records")
+
+
+def run_usage_by_pipeline_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage_by_pipeline_name(read_table(spark, tables_dir, "usage_records"), read_table(spark, tables_dir, "pipeline_names"))

@@ -174,3 +174,24 @@ def run_customer_version_history(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_status_transitions(read_table(spark, tables_dir, "landed_orders"))
+
+
+def segment_daily_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed sales per normalised segment and order date, over the orders the customer summary counts.
+
+    Orders are summed per (customer, date) first, so the join to customers meets one row per
+    customer and day, not every order of a large customer.
+    """
+    counted = orders.where((F.col("status") == sales.COMPLETED) & F.col("customer_id").isNotNull())
+    per_day = counted.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_total"))
+    joined = per_day.join(customers.select("customer_id", "segment"), "customer_id", "inner")
+    return joined.groupBy("segment", "order_date").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("_total").cast("decimal(20,2)").alias("total_amount"),
+    )
+
+
+def run_segment_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, customers, orders = _refined(spark, tables_dir)
+    return segment_daily_sales(customers, orders)

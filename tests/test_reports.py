@@ -47,6 +47,8 @@ QUERIES = {
     "usage_corrections_by_date": monitoring.run_usage_corrections_by_date,
     "pipeline_update_durations": monitoring.run_pipeline_update_durations,
     "delivery_preview": deliveries.run_delivery_preview,
+    "usage_by_pipeline_name": monitoring.run_usage_by_pipeline_name,
+    "segment_daily_sales": reports.run_segment_daily_sales,
 }
 
 
