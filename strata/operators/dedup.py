@@ -33,9 +33,3 @@ def latest_per_key(
     """One row per distinct ``keys`` (nulls form one group): the greatest row under ``order_by``."""
     window = Window.partitionBy(*keys).orderBy(*newest_first(order_by))
     return df.withColumn(rank_column, F.row_number().over(window)).where(F.col(rank_column) == 1).drop(rank_column)
-
-
-def version_order(df: DataFrame, key: str, time_column: str = "_ingested_at", file_column: str = "_source_file") -> list[str]:
-    """Standard version order of a raw table: arrival time, then source file, then every other column in order."""
-    head = [time_column, file_column]
-    return head + [c for c in df.columns if c not in (key, *head)]

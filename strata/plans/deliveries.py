@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import batch_date, day, exact_rate, file_name, to_money, utc_date
+from strata.functions.columns import batch_date, day, exact_rate, file_name, share, to_money, utc_date
 from strata.plans.sales import ORDER_COLUMNS
 from strata.sources.landing import delivery_preview, export_dated_csv, landed_dates
 from strata.sources.tables import fresh_dir, read_table
@@ -59,7 +59,7 @@ def order_status_mix_by_batch(raw_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     day_total = F.sum("rows").over(Window.partitionBy("batch_date"))
-    return counts.select("batch_date", "status", "rows", (F.col("rows") / day_total).alias("share"))
+    return counts.select("batch_date", "status", "rows", share(F.col("rows"), day_total).alias("share"))
 
 
 def late_order_deliveries(raw_orders: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:

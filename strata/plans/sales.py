@@ -40,7 +40,7 @@ COMPLETED = "completed"
 CUSTOMER_RULES = (Expectation("valid_email", "email IS NOT NULL AND email != ''", DROP),)
 ORDER_RULES = (
     Expectation("valid_amount", "amount > 0", DROP),
-    Expectation("valid_status", "status IN ('completed', 'pending', 'cancelled')", WARN),
+    Expectation("valid_status", "status IN ({})".format(", ".join(f"'{s}'" for s in ORDER_STATUSES)), WARN),
 )
 
 SUMMARY_COLUMNS = [
