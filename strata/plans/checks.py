@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_rate
-from strata.operators.expectations import observed_counts
+from strata.operators.expectations import apply_expectations, observed_counts
 from strata.plans import sales
 from strata.sources.tables import TableStore, fresh_dir, read_table
 
@@ -164,11 +164,22 @@ def run_reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_totals(sales.customer_sales_summary(customers, orders), customers, orders)
 
 
-def publish_layers(store: TableStore, raw_customers: DataFrame, raw_orders: DataFrame) -> dict[str, DataFrame]:
-    """Write the refined tables, then the summary computed from the stored refined tables."""
+def publish_layers(
+    store: TableStore, raw_customers: DataFrame, raw_orders: DataFrame, already_latest: bool = False
+) -> dict[str, DataFrame]:
+    """Write the refined tables and their rule counts, then the summary computed from the stored refined tables.
+
+    With ``already_latest`` the inputs are latest-version states (one row per key) rather than raw
+    history, and only the shaping and rules are applied.
+    """
     seen_c, seen_o = Observation("silver_customers"), Observation("silver_orders")
-    store.publish(sales.refine_customers(raw_customers, seen_c), "silver_customers", TABLE_COMMENTS["silver_customers"])
-    store.publish(sales.refine_orders(raw_orders, seen_o), "silver_orders", TABLE_COMMENTS["silver_orders"])
+    if already_latest:
+        refined_c = apply_expectations(sales.shape_customers(raw_customers), sales.CUSTOMER_RULES, seen_c)
+        refined_o = apply_expectations(sales.shape_orders(raw_orders), sales.ORDER_RULES, seen_o)
+    else:
+        refined_c, refined_o = sales.refine_customers(raw_customers, seen_c), sales.refine_orders(raw_orders, seen_o)
+    store.publish(refined_c, "silver_customers", TABLE_COMMENTS["silver_customers"])
+    store.publish(refined_o, "silver_orders", TABLE_COMMENTS["silver_orders"])
     spark = raw_customers.sparkSession
     counts = observed_counts(spark, seen_c, sales.CUSTOMER_RULES, "customers").unionByName(
         observed_counts(spark, seen_o, sales.ORDER_RULES, "orders")

@@ -2,9 +2,13 @@
 
 An environment is one root folder; two roots never share data. Under it:
 
-- ``generations/g<micros>/``: raw tables and their ingest state (the record of files taken). A
-  full refresh starts a new generation, so it forgets every taken file and rereads all files as
-  they are now; the new generation becomes current only after it has been fully built.
+- ``generations/g<micros>/``: raw tables, their ingest state (the record of files taken), and the
+  latest version of every key before any rule, kept as a ``KeyedLog``. Each run appends only the
+  raw rows that arrived after what the state already holds (each sink file holds one run, so
+  Parquet statistics on ``_ingested_at`` skip the rest), and the refined tables are rebuilt from
+  that state instead of from all history. A full refresh starts a new generation, so it forgets
+  every taken file and rereads all files as they are now; the new generation becomes current only
+  after it has been fully built.
 - ``tables/``: versioned refined, summary and check-report tables (``TableStore``).
 - ``_run.lock``: held while a run is active, so only one run per environment proceeds.
 
@@ -18,12 +22,18 @@ import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.plans import checks
+from strata.plans import checks, sales
 from strata.sources.landing import CUSTOMER_SCHEMA, ORDER_SCHEMA, IngestPaths, ingest_csv, read_raw
+from strata.sources.logs import KeyedLog
 from strata.sources.tables import Hdfs, TableStore
 
 ENTITY_SCHEMAS = {"customers": CUSTOMER_SCHEMA, "orders": ORDER_SCHEMA}
+LATEST_STATE = {
+    "customers": ("customer_id", sales.CUSTOMER_VERSION_ORDER),
+    "orders": ("order_id", sales.ORDER_VERSION_ORDER),
+}
 COMMITTED = "_COMMITTED"
 
 
@@ -52,6 +62,26 @@ class Environment:
     def raw(self, generation: str, entity: str) -> DataFrame:
         return read_raw(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity])
 
+    def latest_state(self, generation: str, entity: str) -> KeyedLog:
+        key, order = LATEST_STATE[entity]
+        return KeyedLog(f"{generation}/_state/latest_{entity}", [key], order, compact_every=30)
+
+    def merge_new_rows(self, generation: str, entity: str) -> DataFrame:
+        """Append the raw rows not yet in the latest-version state, then return the state's winners."""
+        state = self.latest_state(generation, entity)
+        raw = self.raw(generation, entity)
+        stored = state.log(self.spark)
+        batch_ids = [p for p, is_dir, _ in self.fs.list(state.batches) if is_dir and "batch=" in p]
+        if stored is None:
+            new_rows = raw
+        else:
+            # One value; as a literal it reaches the Parquet scan and skips the files of earlier runs.
+            merged_upto = stored.agg(F.max("_ingested_at")).first()[0]
+            new_rows = raw if merged_upto is None else raw.where(F.col("_ingested_at") > F.lit(merged_upto))
+        columns = sales.CUSTOMER_COLUMNS if entity == "customers" else sales.ORDER_COLUMNS
+        state.append(new_rows.select(*columns), len(batch_ids))
+        return state.read(self.spark)
+
 
 def refresh(
     spark: SparkSession,
@@ -61,7 +91,10 @@ def refresh(
     run_time: datetime | None = None,
     fail_on_check: bool = True,
 ) -> DataFrame:
-    """Run one refresh of an environment and return its stored check report."""
+    """Run one refresh of an environment and return its stored check report.
+
+    ``run_time`` stamps every row taken by this run; it must be later than any earlier run's.
+    """
     env = Environment(spark, root)
     stamp = run_time or datetime.now(timezone.utc)
     with env.tables.lock():
@@ -70,7 +103,8 @@ def refresh(
         for entity, schema in ENTITY_SCHEMAS.items():
             ingest_csv(spark, landing_dir, entity, schema, IngestPaths.under(generation, entity), stamp)
         raw_c, raw_o = env.raw(generation, "customers"), env.raw(generation, "orders")
-        layers = checks.publish_layers(env.tables, raw_c, raw_o)
+        latest_c, latest_o = env.merge_new_rows(generation, "customers"), env.merge_new_rows(generation, "orders")
+        layers = checks.publish_layers(env.tables, latest_c, latest_o, already_latest=True)
         if generation != current:
             env.commit(generation)
         report = checks.validation_report(raw_c, raw_o, layers["customers"], layers["orders"], layers["summary"])
