@@ -122,3 +122,27 @@ def test_forecast_has_a_week_per_sku(spark, sf001):
     skus = {r.sku_name for r in got}
     assert skus and all(sum(1 for r in got if r.sku_name == s) == 7 for s in skus)
     assert all(r.forecast_usage >= 0 for r in got)
+
+
+def test_forecast_recovers_an_exact_trend(spark):
+    """Made-up usage on a straight line per sku: the forecast is the line continued, floored at zero."""
+    from datetime import date, timedelta
+    from decimal import Decimal
+
+    from strata.plans import analytics
+
+    start = date(2026, 11, 1)
+    rows = []
+    for day in range(40):
+        rows.append((f"r{day}a", start + timedelta(days=day), "JOBS_COMPUTE", Decimal(10 + 2 * day), "ORIGINAL", ("1", None)))
+        rows.append((f"r{day}b", start + timedelta(days=day), "SQL_COMPUTE", Decimal(max(0, 30 - day)), "ORIGINAL", (None, None)))
+    usage = spark.createDataFrame(
+        rows,
+        "record_id string, usage_date date, sku_name string, usage_quantity decimal(18,2), record_type string, "
+        "usage_metadata struct<job_id:string, pipeline_id:string>",
+    )
+    got = {(r.sku_name, r.forecast_date): r.forecast_usage for r in analytics.daily_usage_forecast(usage).collect()}
+    last = start + timedelta(days=39)
+    for h in range(1, 8):
+        assert got[("JOBS_COMPUTE", last + timedelta(days=h))] == pytest.approx(10 + 2 * (39 + h))
+        assert got[("SQL_COMPUTE", last + timedelta(days=h))] == 0.0
