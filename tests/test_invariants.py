@@ -99,3 +99,34 @@ def test_neighbours_and_counts_match_sorted_lists(spark, items, parts):
             assert r._count == pos + 1
             assert (r._prev.v if r._prev else None) == (seq[pos - 1][1] if pos else None)
             assert (r._next.v if r._next else None) == (seq[pos + 1][1] if pos + 1 < len(seq) else None)
+
+
+@FAST
+@given(st.lists(st.integers(-10**9, 10**12), min_size=1, max_size=200), st.sampled_from([1, 10, 100, 1000]))
+def test_money_cast_rounds_the_shortest_text_half_away_from_zero(spark, ints, scale):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from strata.functions.columns import to_money
+
+    values = [i / scale for i in ints]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "a double").select(to_money("a")).collect()]
+    for v, g in zip(values, got):
+        want = Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert g == (want if abs(want) < Decimal("100000000") else None), v
+
+
+words = st.text(alphabet="aBcDeZ \t", max_size=12)
+
+
+@FAST
+@given(st.lists(st.one_of(st.none(), words), min_size=1, max_size=30))
+def test_segment_normalisation_matches_its_definition(spark, labels):
+    from strata.functions.columns import normalise_label
+
+    def expected(s):
+        if s is None:
+            return None
+        return " ".join(w[:1].upper() + w[1:].lower() for w in s.strip(" ").split(" "))
+
+    got = [r[0] for r in spark.createDataFrame([(s,) for s in labels], "s string").select(normalise_label("s")).collect()]
+    assert got == [expected(s) for s in labels]
