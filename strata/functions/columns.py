@@ -29,13 +29,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def utc_hour_start(ts: str | Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    micros = F.unix_micros(col(ts))
-    hour = F.lit(3_600_000_000)
-    return F.timestamp_micros(micros - F.pmod(micros, hour))
-
-
 def instant(value: datetime | str) -> Column:
     """Timestamp literal for an instant; naive datetimes and strings without an offset are UTC."""
     if isinstance(value, str):
