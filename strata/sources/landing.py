@@ -78,11 +78,12 @@ class IngestPaths:
 
     table: str
     checkpoint: str
+    schema_file: str
 
     @classmethod
     def under(cls, root: str, entity: str) -> "IngestPaths":
         root = root.rstrip("/")
-        return cls(f"{root}/raw/{entity}", f"{root}/_state/ingest_{entity}")
+        return cls(f"{root}/raw/{entity}", f"{root}/_state/ingest_{entity}", f"{root}/_state/schema_{entity}.json")
 
 
 def _type_name(t: T.DataType) -> str:
@@ -115,6 +116,19 @@ def load_schema(spark: SparkSession, path: str) -> T.StructType:
     return T.StructType.fromJson(json.loads(Hdfs(spark).read_text(path)))
 
 
+def stored_schema(spark: SparkSession, landing_dir: str, entity: str, paths: IngestPaths) -> T.StructType:
+    """The schema kept beside the ingest state; on the first run it is inferred from the files and stored.
+
+    Later runs reuse it, so a value that stops parsing, or a changed header, fails the run instead of
+    silently changing a column's type.
+    """
+    if Hdfs(spark).exists(paths.schema_file):
+        return load_schema(spark, paths.schema_file)
+    schema = infer_csv_schema(spark, landing_dir, entity)
+    save_schema(spark, schema, paths.schema_file)
+    return schema
+
+
 def ingest_stream(
     spark: SparkSession,
     landing_dir: str,
