@@ -56,6 +56,9 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Column that keeps the raw line of a row that did not parse, when ingest runs in PERMISSIVE mode.
+CORRUPT_RECORD = "_corrupt_record"
+
 TYPE_NAMES = {
     T.IntegerType: "integer",
     T.LongType: "bigint",
@@ -137,14 +140,27 @@ def ingest_stream(
     paths: IngestPaths,
     run_time: datetime | None = None,
     files_per_batch: int | None = None,
+    mode: str = "FAILFAST",
 ) -> StreamingQuery:
-    """Start a run that appends every not-yet-taken ``<entity>_*.csv`` file to the raw table, then stops."""
+    """Start a run that appends every not-yet-taken ``<entity>_*.csv`` file to the raw table, then stops.
+
+    ``mode="FAILFAST"`` (the default) fails the run on a value that does not parse. With
+    ``mode="PERMISSIVE"`` such a row lands with null fields and its raw line in ``_corrupt_record``,
+    for a quality rule to drop or count; a changed header still fails the run.
+    """
     stamp = run_time or datetime.now(timezone.utc)
-    reader = spark.readStream.format("csv").schema(schema).options(**READ_OPTIONS)
+    columns = schema.fieldNames()
+    if mode == "PERMISSIVE":
+        schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
+        columns = columns + [CORRUPT_RECORD]
+    reader = (
+        spark.readStream.format("csv").schema(schema).options(**READ_OPTIONS).option("mode", mode)
+        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.load(entity_glob(landing_dir, entity)).select(
-        *schema.fieldNames(),
+        *columns,
         F.col("_metadata.file_path").alias("_source_file"),
         F.lit(stamp).cast("timestamp").alias("_ingested_at"),
     )
@@ -164,17 +180,20 @@ def ingest_csv(
     schema: T.StructType,
     paths: IngestPaths,
     run_time: datetime | None = None,
+    mode: str = "FAILFAST",
 ) -> None:
     """Run one incremental ingest to completion; raises when the stream fails (bad header or value)."""
-    query = ingest_stream(spark, landing_dir, entity, schema, paths, run_time)
+    query = ingest_stream(spark, landing_dir, entity, schema, paths, run_time, mode=mode)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"ingest of {entity} failed: {query.exception()}")
 
 
-def read_raw(spark: SparkSession, paths: IngestPaths, schema: T.StructType) -> DataFrame:
+def read_raw(spark: SparkSession, paths: IngestPaths, schema: T.StructType, permissive: bool = False) -> DataFrame:
     """The raw table as committed by the sink (files of interrupted runs are not visible)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("_source_file", T.StringType()), T.StructField("_ingested_at", T.TimestampType())])
+    extra = [T.StructField(CORRUPT_RECORD, T.StringType())] if permissive else []
+    provenance = [T.StructField("_source_file", T.StringType()), T.StructField("_ingested_at", T.TimestampType())]
+    full = T.StructType(list(schema.fields) + extra + provenance)
     if not Hdfs(spark).exists(f"{paths.table}/_spark_metadata"):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(paths.table)

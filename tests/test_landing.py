@@ -52,3 +52,19 @@ def test_header_drift_reports_each_file(spark, folder):
     assert set(got) == {"orders_20270101.csv", "orders_20270102.csv", "orders_20270103.csv"}
     assert all(r.header_matches and not r.drifted for r in got.values())
     assert got["orders_20270101.csv"].data_rows == 2 and got["orders_20270103.csv"].data_rows == 0
+
+
+def test_permissive_ingest_keeps_unparsable_lines_for_a_rule(spark, folder):
+    from pyspark.sql import functions as F
+
+    from strata.operators.expectations import DROP, Expectation, apply_expectations
+
+    # Made-up delivery with an unreadable amount.
+    Hdfs(spark).write_text(f"{folder}/orders_20270104.csv", "order_id,customer_id,amount,status,order_date\nw,c,lots,completed,2027-01-04\n")
+    paths = landing.IngestPaths.under(fresh_dir(spark, "env"), "orders")
+    landing.ingest_csv(spark, folder, "orders", landing.ORDER_SCHEMA, paths, mode="PERMISSIVE")
+    raw = landing.read_raw(spark, paths, landing.ORDER_SCHEMA, permissive=True)
+    bad = raw.where(F.col(landing.CORRUPT_RECORD).isNotNull()).collect()
+    assert [r[landing.CORRUPT_RECORD] for r in bad] == ["w,c,lots,completed,2027-01-04"]
+    parsed = apply_expectations(raw, [Expectation("parsed", f"{landing.CORRUPT_RECORD} IS NULL", DROP)])
+    assert sorted(r.order_id for r in parsed.collect()) == ["x", "y", "z"]
