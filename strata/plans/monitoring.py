@@ -49,8 +49,12 @@ def final_state(start: str = "period_start_time", state: str = "result_state") -
 
 
 def current_names(names: DataFrame, id_column: str) -> DataFrame:
-    """Per id, the name of its latest change, that change's time, and the number of distinct names seen."""
-    return names.groupBy(id_column).agg(
+    """Per id, the name of its latest change, that change's time, and the number of distinct names seen.
+
+    An id has a handful of name changes, so one hash partitioning by id serves the distinct count
+    and the latest-change aggregate in a single shuffle.
+    """
+    return names.repartition(id_column).groupBy(id_column).agg(
         F.max(F.struct("change_time", "name")).alias("_latest"), F.count_distinct("name").alias("names_seen")
     ).select(id_column, F.col("_latest.name").alias("name"), F.col("_latest.change_time").alias("change_time"), "names_seen")
 
@@ -138,8 +142,13 @@ def daily_usage(
 
 
 def collapse_job_runs(job_runs: DataFrame) -> DataFrame:
-    """One row per job run from its slices: job, start, end, whole-second duration, slices and final state."""
-    runs = job_runs.groupBy("run_id").agg(
+    """One row per job run from its slices: job, start, end, whole-second duration, slices and final state.
+
+    Hash-partitioning by ``run_id`` once serves both the distinct-slice count and the per-run
+    aggregate, so the plan has a single shuffle (a run has few slices, so a map-side combine would
+    save little).
+    """
+    runs = job_runs.repartition("run_id").groupBy("run_id").agg(
         F.min("job_id").alias("job_id"),
         F.min("period_start_time").alias("start_time"),
         F.max("period_end_time").alias("end_time"),
