@@ -38,10 +38,10 @@ def dependency_levels(tasks: DataFrame, max_rounds: int | None = None) -> DataFr
     """``job_id, task_key, level, dangling``; level is null on and downstream of cycles."""
     nodes, edges, dangling = graph_edges(tasks)
     edges = edges.checkpoint()
+    # Roots: tasks without an edge. Their plan reads the checkpointed edges, so it stays short.
     known = nodes.join(edges.select("job_id", "task_key").distinct(), ["job_id", "task_key"], "left_anti").select(
         "job_id", "task_key", F.lit(0).alias("level")
     )
-    known = known.checkpoint()
     frontier = known
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
