@@ -130,3 +130,30 @@ def test_segment_normalisation_matches_its_definition(spark, labels):
 
     got = [r[0] for r in spark.createDataFrame([(s,) for s in labels], "s string").select(normalise_label("s")).collect()]
     assert got == [expected(s) for s in labels]
+
+
+names = st.sampled_from(["a", "b", "c", "d", "e", "ghost"])
+
+
+@FAST
+@given(st.dictionaries(st.sampled_from(["a", "b", "c", "d", "e"]), st.lists(names, max_size=3), min_size=1))
+def test_dependency_levels_match_a_recursive_definition(spark, graph):
+    from strata.plans import analytics
+
+    rows = [("j", task, deps) for task, deps in graph.items()]
+    tasks = spark.createDataFrame(rows, "job_id string, task_key string, depends_on_keys array<string>").selectExpr(
+        "*", "timestamp_seconds(0) AS change_time"
+    )
+    got = {r.task_key: (r.level, r.dangling) for r in analytics.task_dependency_levels(tasks).collect()}
+
+    def level(task, path=()):
+        if task in path:
+            return None
+        inside = [d for d in set(graph[task]) if d in graph]
+        if not inside:
+            return 0
+        below = [level(d, path + (task,)) for d in inside]
+        return None if any(b is None for b in below) else 1 + max(below)
+
+    want = {t: (level(t), len({d for d in deps if d not in graph})) for t, deps in graph.items()}
+    assert got == want
