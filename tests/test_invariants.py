@@ -157,3 +157,37 @@ def test_dependency_levels_match_a_recursive_definition(spark, graph):
 
     want = {t: (level(t), len({d for d in deps if d not in graph})) for t, deps in graph.items()}
     assert got == want
+
+
+@FAST
+@given(
+    st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), st.lists(st.sampled_from(["a", "b", "c", "d", "x"]), max_size=2), min_size=1),
+    st.dictionaries(st.sampled_from(["a", "b", "c", "d", "extra"]), st.one_of(st.none(), st.integers(0, 50)), min_size=1),
+)
+def test_critical_path_matches_brute_force(spark, graph, times):
+    from strata.operators import graph as g
+
+    tasks = spark.createDataFrame(
+        [("j", t, deps) for t, deps in graph.items()], "job_id string, task_key string, depends_on_keys array<string>"
+    ).selectExpr("*", "timestamp_seconds(0) AS change_time")
+    summary = spark.createDataFrame(
+        [(i, "j", 7, t, s) for i, (t, s) in enumerate(times.items())],
+        "run_id long, job_id string, job_run_id long, task_key string, execution_seconds long",
+    )
+    latest = g.latest_task_graph(tasks)
+    (row,) = g.critical_paths(summary, g.job_plans(latest, g.dependency_levels(latest))).collect()
+
+    cost = {t: (times.get(t) or 0) for t in set(graph) | set(times)}
+    edges = {t: [d for d in set(graph.get(t, [])) if d in graph] for t in cost}
+
+    def cyclic(t, path=()):
+        return t in path or any(cyclic(d, path + (t,)) for d in edges[t])
+
+    def chain(t):
+        return cost[t] + max((chain(d) for d in edges[t]), default=0)
+
+    assert row.total_seconds == sum(times.get(t) or 0 for t in times)
+    if any(cyclic(t) for t in graph):
+        assert row.critical_seconds is None
+    else:
+        assert row.critical_seconds == max(chain(t) for t in cost)
