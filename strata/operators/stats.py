@@ -66,6 +66,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: fl
     key loses less than ``error / 2`` of the total this way, so every key at ``min_share`` is kept
     and no key below ``min_share - error`` is reported.
     """
+    if not 0 < error < min_share:
+        raise ValueError("error must be positive and smaller than min_share")
     prune = error / 2
     local = df.select(column).mapInPandas(_local_counts(column, prune), "key string, n long, is_total boolean")
     total = local.where("is_total").agg(F.sum("n")).scalar()

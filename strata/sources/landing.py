@@ -252,6 +252,7 @@ def export_dated_csv(
     )
     header = ",".join(columns) + "\n"
     fs.mkdirs(landing_dir)
+    existing = {p.rstrip("/").split("/")[-1] for p, is_dir, _ in fs.list(landing_dir) if not is_dir}
     for day_dir, is_dir, _ in fs.list(staging):
         if not is_dir or "_day=" not in day_dir:
             continue
@@ -269,6 +270,11 @@ def export_dated_csv(
             else:
                 # No rows hashed to this part: an empty part keeps the date's file set complete.
                 fs.write_text(target, header)
+        # Parts of an earlier write of this date with another part count are emptied, not deleted.
+        current = {f"{entity}_{day}_{p}of{parts_per_day}.csv" for p in range(parts_per_day)}
+        for name in sorted(existing):
+            if name.startswith(f"{entity}_{day}_") and name.endswith(".csv") and name not in current:
+                fs.write_text(f"{landing_dir.rstrip('/')}/{name}", header)
     fs.delete(staging)
 
 

@@ -68,3 +68,18 @@ def test_permissive_ingest_keeps_unparsable_lines_for_a_rule(spark, folder):
     assert [r[landing.CORRUPT_RECORD] for r in bad] == ["w,c,lots,completed,2027-01-04"]
     parsed = apply_expectations(raw, [Expectation("parsed", f"{landing.CORRUPT_RECORD} IS NULL", DROP)])
     assert sorted(r.order_id for r in parsed.collect()) == ["x", "y", "z"]
+
+
+def test_rewriting_a_day_with_fewer_parts_leaves_no_stale_rows(spark):
+    from datetime import date
+
+    from strata.sources.landing import export_dated_csv, landed_dates
+
+    rows = [(f"o{i}", "c", float(i), "completed", date(2027, 1, 1)) for i in range(20)]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, amount double, status string, order_date date")
+    folder = fresh_dir(spark, "export_parts")
+    columns = ["order_id", "customer_id", "amount", "status", "order_date"]
+    export_dated_csv(df, folder, "orders", "order_date", columns, parts_per_day=6)
+    export_dated_csv(df.limit(5), folder, "orders", "order_date", columns, parts_per_day=2)
+    (day,) = landed_dates(folder, spark, "orders").collect()
+    assert day.rows == 5
