@@ -1,4 +1,14 @@
-"""Graph, approximate and anomaly jobs over the task, usage and order tables."""
+"""Graph, approximate and anomaly jobs over the task, usage and order tables.
+
+- Task graphs: the depth of every task in its job's latest dependency graph (cycles and what
+  depends on them get no depth), and per job run the longest chain of task execution times.
+- Approximate statistics that stay cheap at any size: distinct ordering customers per day,
+  duration quantiles per task, amount quartiles per status, and customers holding a large share of
+  all orders (the keys that would skew a join on ``customer_id``).
+- Robust anomalies: task runs far from the median of the same task of the same job, measured in
+  median absolute deviations.
+- A short-term usage forecast per compute type from a linear trend over recent days.
+"""
 
 from __future__ import annotations
 
