@@ -65,8 +65,11 @@ def task_duration_anomalies(task_summary: DataFrame, min_runs: int = 10, k: floa
 
 
 def daily_usage_forecast(usage: DataFrame, horizon: int = 7, history: int = 28) -> DataFrame:
-    """Next ``horizon`` days of usage per sku from a linear trend over the last ``history`` days of each sku."""
-    daily = usage.groupBy("sku_name", "usage_date").agg(F.sum("usage_quantity").alias("usage"))
+    """Next ``horizon`` days of usage per sku from a linear trend over the last ``history`` days of each sku.
+
+    A record delivered twice (same ``record_id``) counts once; corrections count signed, as billed.
+    """
+    daily = usage.dropDuplicates(["record_id"]).groupBy("sku_name", "usage_date").agg(F.sum("usage_quantity").alias("usage"))
     return stats.linear_forecast(daily, "sku_name", "usage_date", "usage", horizon, history).select(
         "sku_name", "forecast_date", F.col("forecast").alias("forecast_usage"), "slope", "days_seen"
     )
