@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.lookup import with_ids
 from strata.llm.words import slices, utf8
 from strata.sources.tables import read_table
 
@@ -125,6 +127,23 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and any other columns) that stay, one of each text.
+
+    Ids are enough to choose them, except where several rows share an id or have none: only for
+    those are digests compared and repeated rows removed.
+    """
+    judged = exact_duplicates(docs).select("doc_id", "kept", "text_sha256").checkpoint()
+    shared = judged.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
+    dropped = judged.where("not kept and doc_id is not null").select("doc_id")
+    single = with_ids(with_ids(docs.where("doc_id is not null"), shared, "left_anti"), dropped, "left_anti")
+    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), 256)
+    several = with_ids(docs.where("doc_id is not null"), shared).union(docs.where("doc_id is null")).withColumn("text_sha256", digest)
+    stays = judged.where("kept").select("text_sha256", F.col("doc_id").alias("keep_id"))
+    several = several.join(stays, "text_sha256").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return single.union(several.dropDuplicates(["text_sha256"]).select(docs.columns))
+
+
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duplicates among all documents, with the one that stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))

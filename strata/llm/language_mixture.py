@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.samples import held_out
 from strata.llm.words import LOWER, slices, utf8
 from strata.sources.tables import read_table
 
@@ -141,6 +142,19 @@ def _detector(names: list[str], likelihood: np.ndarray) -> Callable[[Iterator[pa
     return predicted
 
 
+def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` (``text`` and any other columns) whose text has a recognised language."""
+    detector = _detector(*model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.record_batch([pa.nulls(len(batch)), batch.column(batch.schema.names.index("text"))], ["doc_id", "text"])
+            for found in detector(iter([rows])):
+                yield batch.filter(pc.not_equal(found.column(1), UNKNOWN))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def detect_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id, text``), from its whole text.
 
@@ -152,11 +166,6 @@ def detect_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Da
     return texts.mapInArrow(_detector(*model), "doc_id long, lang_pred string, score double")
 
 
-def held_out(doc_id: str, parts: int, remainder: int) -> Column:
-    """Whether a document belongs to the part that isn't learned from, by the CRC-32 of its id."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == remainder, F.lit(False))
-
-
 def run_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled ones outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
