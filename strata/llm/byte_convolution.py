@@ -23,7 +23,7 @@ from strata.sources.tables import read_table
 WIDTH, INPUTS, FILTERS, HALF_CHUNK = 6, 6, 12, 128
 #: Bytes whose answers are held in memory at once.
 PART = 1 << 16
-PASSES, BATCH, RATE, DECAY = 8, 16, 0.01, 1e-4
+PASSES, BATCH, RATE, DECAY = 5, 16, 0.01, 1e-4
 Network = dict[str, np.ndarray]
 
 

@@ -1,7 +1,7 @@
 """Toxicity from a bidirectional gated recurrent network with attention pooling.
 
-Each word enters as a learned vector of its own, if the labelled texts hold it often enough, and as
-its counts of characters. Windows of twelve words that overlap by half are read in both directions;
+Each word enters as learned vectors of the word and of its first six bytes, which inflected and
+compound words share, if the labelled texts hold them often enough, and as its counts of characters. Windows of twelve words that overlap by half are read in both directions;
 attention weighs their states into one probability. A text is as toxic as its worst window.
 """
 
@@ -17,22 +17,25 @@ from pyspark.sql import functions as F
 from strata.llm.adam import Adam, sigmoid
 from strata.llm.language_mixture import LETTERS
 from strata.llm.samples import held_out, labelled_sample
-from strata.llm.words import slices, utf8, word_hashes
+from strata.llm.words import BASE, mix, slices, utf8, word_hashes
 from strata.sources.tables import read_table
 
 WINDOW, STEP, OWN, CHARACTERS, STATES = 12, 6, 4, 32, 6
-#: Labelled texts that must hold a word before it gets a vector of its own.
-LEAST_TEXTS = 3
-PASSES, BATCH, RATE, DECAY = 30, 64, 0.01, 1e-4
+BEGINNING = 6
+#: Labelled texts that must hold a word or beginning before it gets a vector of its own.
+LEAST_TEXTS = 5
+#: Texts with the usual share of toxic ones that are added to a word's own when its vector begins.
+PRIOR = 5
+PASSES, BATCH, RATE, DECAY = 12, 64, 0.01, 1e-3
 Network = dict[str, np.ndarray]
 
 
 def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and character counts of each run of letters, and the index of each text's first word."""
+    """Hashes (word, beginning) and character counts of each run of letters, and each text's first word."""
     letters = LETTERS[data]
     hashes, firsts = word_hashes(letters, offsets)
     if not len(hashes):
-        return hashes, np.zeros((0, CHARACTERS), np.float32), firsts
+        return np.zeros((0, 2), np.uint64), np.zeros((0, CHARACTERS), np.float32), firsts
     inside = letters != 32
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -40,7 +43,13 @@ def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[edges] = inside[edges]
     word = np.cumsum(begins)[inside] - 1
     counts = np.bincount(word * CHARACTERS + letters[inside] % CHARACTERS, minlength=len(hashes) * CHARACTERS)
-    return hashes, counts.reshape(-1, CHARACTERS).astype(np.float32), firsts
+    starts, beginnings, on = np.flatnonzero(begins), np.full(len(hashes), 1, np.uint64), np.ones(len(hashes), bool)
+    ends = np.repeat(offsets[1:], np.diff(firsts))
+    for k in range(BEGINNING):
+        at = np.minimum(starts + k, len(data) - 1)
+        on &= (starts + k < ends) & inside[at]
+        beginnings = beginnings * BASE + np.where(on, letters[at], 0).astype(np.uint64)
+    return np.stack([hashes, mix(beginnings)], 1), counts.reshape(-1, CHARACTERS).astype(np.float32), firsts
 
 
 def window_starts(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +61,7 @@ def window_starts(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _inputs(network: Network, own: np.ndarray, characters: np.ndarray) -> np.ndarray:
-    return np.concatenate([network["own"][own], characters @ network["characters"]], -1)
+    return np.concatenate([network["own"][own].sum(-2), characters @ network["characters"]], -1)
 
 
 def _read(network: Network, side: str, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
@@ -112,7 +121,7 @@ def _gradients(network: Network, own: np.ndarray, characters: np.ndarray, there:
         found[f"in_{side}"] = np.einsum("wti,wtg->ig", x, of_given)
         of_x += of_given @ network[f"in_{side}"].T
     found["own"] = np.zeros_like(network["own"])
-    np.add.at(found["own"], own, of_x[..., :OWN])
+    np.add.at(found["own"], own, of_x[..., None, :OWN])
     found["characters"] = np.einsum("wtc,wti->ci", characters, of_x[..., OWN:])
     return found
 
@@ -133,13 +142,16 @@ def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, Networ
     rng, toxic = np.random.default_rng(3), np.array(labels, bool)
     data, offsets = utf8(pa.array(texts, pa.large_string()))
     hashes, characters, firsts = word_inputs(data, offsets)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
-    order = np.lexsort((text_of, hashes))
+    held, text_of = hashes.ravel(), np.repeat(np.arange(len(texts)), 2 * np.diff(firsts))
+    order = np.lexsort((text_of, held))
+    held, text_of = held[order], text_of[order]
     once = np.ones(len(order), bool)
-    once[1:] = (hashes[order][1:] != hashes[order][:-1]) | (text_of[order][1:] != text_of[order][:-1])
-    known, which, counts = np.unique(hashes[order][once], return_inverse=True, return_counts=True)
-    bad = np.bincount(which, toxic[text_of[order][once]], len(known))
-    odds = np.log((bad + 0.5) / (counts - bad + 0.5) * (len(toxic) - toxic.sum() + 1) / (toxic.sum() + 1))
+    once[1:] = (held[1:] != held[:-1]) | (text_of[1:] != text_of[:-1])
+    known, which, counts = np.unique(held[once], return_inverse=True, return_counts=True)
+    bad = np.bincount(which, toxic[text_of[once]], len(known))
+    usual = (toxic.sum() + 1) / (len(toxic) + 2)
+    rate = (bad + PRIOR * usual) / (counts + PRIOR)
+    odds = np.log(rate / (1 - rate)) - np.log(usual / (1 - usual))
     odds, known = odds[counts >= LEAST_TEXTS], known[counts >= LEAST_TEXTS]
     inputs = OWN + 4
     network = {"own": rng.normal(0, 0.05, (len(known) + 1, OWN)), "characters": rng.normal(0, 0.05, (CHARACTERS, 4))}
@@ -156,7 +168,7 @@ def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, Networ
     own = own_words(known, hashes)
     starts, text = window_starts(firsts)
     at, there = _places(starts, firsts[text + 1])
-    strength = (network["own"][own[at], 0] * there).sum(1)
+    strength = (network["own"][own[at], 0].sum(-1) * there).sum(1)
     order = np.lexsort((-strength, text))
     first = np.concatenate([[True], text[order][1:] != text[order][:-1]])
     others = order[~first & ~toxic[text[order]]]
@@ -175,7 +187,7 @@ def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, Networ
 def own_words(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Row of each word's own vector; row 0 is for unknown words."""
     if not len(known):
-        return np.zeros(len(hashes), np.int64)
+        return np.zeros(hashes.shape, np.int64)
     place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     return np.where(known[place] == hashes, place + 1, 0)
 
