@@ -10,6 +10,7 @@ folder only see committed files). Every row gets its source path and the run's a
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -132,6 +133,10 @@ def stored_schema(spark: SparkSession, landing_dir: str, entity: str, paths: Ing
     return schema
 
 
+#: By default the file source skips files a week older than the newest; deliveries of any age count.
+MAX_FILE_AGE = "36500d"
+
+
 def ingest_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -156,6 +161,7 @@ def ingest_stream(
     reader = (
         spark.readStream.format("csv").schema(schema).options(**READ_OPTIONS).option("mode", mode)
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -273,7 +279,7 @@ def export_dated_csv(
         # Parts of an earlier write of this date with another part count are emptied, not deleted.
         current = {f"{entity}_{day}_{p}of{parts_per_day}.csv" for p in range(parts_per_day)}
         for name in sorted(existing):
-            if name.startswith(f"{entity}_{day}_") and name.endswith(".csv") and name not in current:
+            if re.fullmatch(rf"{re.escape(entity)}_{day}_\d+of\d+\.csv", name) and name not in current:
                 fs.write_text(f"{landing_dir.rstrip('/')}/{name}", header)
     fs.delete(staging)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import types as T
 
@@ -83,3 +85,27 @@ def test_rewriting_a_day_with_fewer_parts_leaves_no_stale_rows(spark):
     export_dated_csv(df.limit(5), folder, "orders", "order_date", columns, parts_per_day=2)
     (day,) = landed_dates(folder, spark, "orders").collect()
     assert day.rows == 5
+
+
+def test_old_files_that_land_later_are_taken_once(spark, folder):
+    paths = landing.IngestPaths.under(fresh_dir(spark, "env"), "orders")
+    landing.ingest_csv(spark, folder, "orders", landing.ORDER_SCHEMA, paths)
+    late = f"{folder}/orders_20261220_late.csv"
+    fs = Hdfs(spark)
+    fs.write_text(late, "order_id,customer_id,amount,status,order_date\nold,c,4,completed,2026-12-20\n")
+    ten_days_ago = int((time.time() - 10 * 86400) * 1000)
+    fs._fs(late).setTimes(fs._path(late), ten_days_ago, ten_days_ago)
+    for _ in range(2):
+        landing.ingest_csv(spark, folder, "orders", landing.ORDER_SCHEMA, paths)
+    assert sorted(r.order_id for r in landing.read_raw(spark, paths, landing.ORDER_SCHEMA).collect()) == ["old", "x", "y", "z"]
+
+
+def test_export_leaves_other_deliveries_of_the_day(spark, folder):
+    fs, late = Hdfs(spark), f"{folder}/orders_20270101_late.csv"
+    fs.write_text(late, "order_id,order_date\nq,2027-01-01\n")
+    rows = spark.sql("select 'a' order_id, date'2027-01-01' order_date")
+    for parts in (3, 2):
+        landing.export_dated_csv(rows, folder, "orders", "order_date", ["order_id", "order_date"], parts)
+    assert "q,2027-01-01" in fs.read_text(late)
+    written = [fs.read_text(p) for p, _, _ in fs.list(folder) if "of" in p.rsplit("/", 1)[-1] and p.endswith(".csv")]
+    assert sum("a,2027-01-01" in text for text in written) == 1
