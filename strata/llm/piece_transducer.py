@@ -16,7 +16,9 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
+import ahocorasick
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,28 @@ from strata.sources.tables import read_table
 
 SPACE = "▁"
 #: Encoded words and judged pairs that a task remembers; a full memory is emptied.
-REMEMBERED = 400_000
+REMEMBERED, LONGEST_KEPT = 400_000, 64
+NEVER = float("inf")
+#: Ranks at which the outer part of a piece changes while it is merged, with the new part.
+Edge = list[tuple[float, str]]
 ENCODED = "doc_id long, n_tokens long, token_ids array<int>, decoded string"
 
 
+class Memory(dict):
+    """Results of a function by argument; a full memory is emptied, and long strings aren't kept."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key):
+        value = self.function(key)
+        if len(key) <= LONGEST_KEPT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class PieceTransducer:
     """Encodes and decodes with the pieces of a SentencePiece merge model that has byte fallback."""
 
@@ -42,72 +62,90 @@ class PieceTransducer:
         self.byte_ids = {value: i for i, value in self.bytes.items()}
         self.silent = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
         self.pieces = {self.texts[i]: i for i in ids if i not in self.bytes and i not in self.silent}
-        self.scores = {piece: model.get_score(i) for piece, i in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
-        self.endings: dict[str, list[int]] = {}
+        self.ranks = {piece: -model.get_score(i) for piece, i in self.pieces.items()}
+        self.arcs = ahocorasick.Automaton()
         for piece in self.pieces:
-            self.endings.setdefault(piece[-1], []).append(len(piece))
-        self.endings = {c: sorted(set(sizes), reverse=True) for c, sizes in self.endings.items()}
+            self.arcs.add_word(piece, piece)
+        self.arcs.make_automaton()
         walls = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.pieces)) or SPACE
         self.word = re.compile(f"{SPACE}*[^{SPACE}{walls}]+|{SPACE}+|[{walls}]+")
-        self.words: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.words = Memory(self.composed)
+        self.edges = Memory(self.grown)
+        self.pairs = Memory(self.judged)
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short string by merging, best score first and leftmost among equals."""
+    def merges(self, text: str) -> Iterator[tuple[float, list[str]]]:
+        """Rank of each merge of a short string and the parts it leaves, best rank first and leftmost among equals."""
         parts = list(text)
-        while len(parts) > 1:
-            joined = [(-self.scores[p], k) for k in range(len(parts) - 1) if (p := parts[k] + parts[k + 1]) in self.scores]
-            if not joined:
-                break
-            k = min(joined)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
-
-    def apart(self, left: str, right: str) -> bool:
-        """Whether the arc of ``right`` after ``left`` has weight 0."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+        yield -1.0, parts
+        while joined := [(self.ranks[p], k) for k in range(len(parts) - 1) if (p := parts[k] + parts[k + 1]) in self.ranks]:
+            rank, k = min(joined)
+            parts = [*parts[:k], parts[k] + parts[k + 1], *parts[k + 2 :]]
+            yield rank, parts
+
+    def grown(self, piece: str) -> tuple[Edge, Edge] | None:
+        """How the first and the last part of a piece grow while it is merged.
+
+        None if its characters don't merge to the piece, or not in the order of their ranks.
+        """
+        first, last, before = [], [], -1.0
+        for rank, parts in self.merges(piece):
+            if rank < before:
+                return None
+            before = rank
+            if not first or parts[0] != first[-1][1]:
+                first.append((rank, parts[0]))
+            if not last or parts[-1] != last[-1][1]:
+                last.append((rank, parts[-1]))
+        return (first, last) if len(parts) == 1 else None
+
+    def judged(self, pair: tuple[str, str]) -> bool:
+        """Whether the arc of a piece after another has weight 0: no merge across their border comes first."""
+        left, right = self.edges[pair[0]], self.edges[pair[1]]
+        if left is None or right is None:
+            *_, (_, parts) = self.merges(pair[0] + pair[1])
+            return parts == list(pair)
+        ends, begins = left[1], right[0]
+        i = j = 0
+        while True:
+            across = self.ranks.get(ends[i][1] + begins[j][1], NEVER)
+            of_left = ends[i + 1][0] if i + 1 < len(ends) else NEVER
+            of_right = begins[j + 1][0] if j + 1 < len(begins) else NEVER
+            if across < of_left and across <= of_right:
+                return False
+            if of_left == of_right == NEVER:
+                return True
+            if of_left <= of_right:
+                i += 1
+            else:
+                j += 1
 
     def path(self, word: str) -> list[str]:
         """The pieces on the only path of finite weight; a character outside the vocabulary is one piece."""
-        led = [""]
-        for end in range(1, len(word) + 1):
-            last = word[end - 1]
-            for size in self.endings.get(last, ()):
-                if size <= end:
-                    piece = word[end - size : end]
-                    if piece in self.pieces and self.apart("", piece) and (size == end or self.apart(led[end - size], piece)):
-                        led.append(piece)
-                        break
-            else:
-                led.append(last)
+        led, pairs = list(word), self.pairs
+        reached = -1
+        for end, piece in self.arcs.iter(word):
+            if end > reached:
+                start = end - len(piece)
+                if self.edges[piece] is not None if start < 0 else pairs[led[start], piece]:
+                    led[end], reached = piece, end
         found, end = [], len(word)
         while end:
-            found.append(led[end])
-            end -= len(led[end])
+            found.append(led[end - 1])
+            end -= len(led[end - 1])
         return found[::-1]
 
+    def composed(self, word: str) -> tuple[int, ...]:
+        """Piece ids of a word, with the bytes of characters outside the vocabulary."""
+        ids = []
+        for piece in self.path(word):
+            known = self.pieces.get(piece)
+            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+        return tuple(ids)
+
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a text; null and empty texts have none."""
-        out: list[int] = []
-        for word in self.word.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            ids = self.words.get(word)
-            if ids is None:
-                ids = []
-                for piece in self.path(word):
-                    known = self.pieces.get(piece)
-                    ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-                if len(word) <= 64:
-                    if len(self.words) >= REMEMBERED:
-                        self.words.clear()
-                    self.words[word] = ids
-            out += ids
-        return out
+        words = self.word.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; U+2581 comes back as a space, and bytes that aren't UTF-8 as U+FFFD."""
