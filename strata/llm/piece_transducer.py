@@ -7,7 +7,8 @@ bytes. Composed with an input, its states are positions in the text with the pie
 For a merge vocabulary the weight of an arc is 0 if merging would leave the two neighbouring pieces
 apart, and infinite if it would join or split them otherwise. Every prefix then has exactly one path
 of finite weight, which is the shortest in the tropical semiring and equals the merged encoding.
-Since no piece has a space after another character, or a line break, words are composed one by one.
+Since no piece has a space after another character, a line break, or a comma or the like after a
+letter, words are composed one by one.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SPACE = "▁"
 #: Encoded words and judged pairs that a task remembers; a full memory is emptied.
 REMEMBERED, LONGEST_KEPT = 400_000, 64
 NEVER = float("inf")
+LETTERS = "A-Za-z\u00c0-\u024f"
 #: Ranks at which the outer part of a piece changes while it is merged, with the new part.
 Edge = list[tuple[float, str]]
 ENCODED = "doc_id long, n_tokens long, token_ids array<int>, decoded string"
@@ -68,7 +70,9 @@ class PieceTransducer:
             self.arcs.add_word(piece, piece)
         self.arcs.make_automaton()
         walls = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self.pieces)) or SPACE
-        self.word = re.compile(f"{SPACE}*[^{SPACE}{walls}]+|{SPACE}+|[{walls}]+")
+        follow = {c for piece in self.pieces for c in re.findall(f"(?<=[{LETTERS}]).", piece)}
+        marks = "".join(c for c in ".,;:!?" if c not in follow) or SPACE
+        self.word = re.compile(f"{SPACE}*[{LETTERS}]+(?=[{marks}])|{SPACE}*[^{SPACE}{walls}]+|{SPACE}+|[{walls}]+")
         self.words = Memory(self.composed)
         self.edges = Memory(self.grown)
         self.pairs = Memory(self.judged)
