@@ -1,7 +1,7 @@
 """Command line: run the daily refresh, or any table job, as a Spark application.
 
     python -m strata refresh --root /envs/prod --landing /landing/prod [--full-refresh]
-    python -m strata run monitoring job_run_history --tables /data/logs --out /reports/job_runs
+    python -m strata run monitoring job_run_history --tables /data/logs --out /reports/job_runs --as-of now
 
 Under ``spark-submit`` the session comes from the submit options; the checkpoint folder must be
 set with ``--conf spark.checkpoint.dir=<shared folder>``.
@@ -30,6 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", help="job name, e.g. customer_sales_summary")
     run.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output folder (must not exist)")
+    run.add_argument("--as-of", help="for jobs over a trailing period: its end as an ISO time or date, or 'now'")
+    run.add_argument("--days", type=int, help="for the same jobs: length of the period")
+    run.add_argument("--pattern", help="for histories by name: LIKE pattern of the names")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
@@ -45,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     job = getattr(module, f"run_{args.job}", None)
     if job is None:
         parser.error(f"no job {args.job} in strata.plans.{args.module}")
-    job(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    options = {k: v for k in ("as_of", "days", "pattern") if (v := getattr(args, k)) is not None}
+    if options.get("as_of") == "now":
+        options["as_of"] = None
+    job(spark, args.tables, **options).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

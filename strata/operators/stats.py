@@ -3,17 +3,15 @@
 - Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use Greenwald-Khanna
   sketches (``percentile_approx``); both are mergeable, so every map task summarises its rows and
   only the sketches are shuffled.
-- Heavy hitters are found from per-partition counts pruned below a fraction of the partition's
-  rows, so only candidate keys leave each task; the pruned counts bound the under-count.
+- Heavy hitters are counted exactly; map tasks count their own rows first.
 - Robust outliers use the exact median (a value-to-count map per group, bounded by distinct
   values, not rows) and the median absolute deviation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,45 +35,12 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[
     return per_group.select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def _local_counts(column: str, prune: float):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            part = batch[column].value_counts(dropna=True)
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        kept = counts[counts >= prune * rows] if rows else counts
-        yield pd.DataFrame(
-            {
-                "key": pd.Series(list(kept.index) + [None], dtype="object"),
-                "n": pd.Series(list(kept.astype("int64").values) + [rows], dtype="int64"),
-                "is_total": pd.Series([False] * len(kept) + [True], dtype="bool"),
-            }
-        )
-
-    return count
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with counts under-estimated by less than ``error`` of all rows.
-
-    Every map task counts its own keys and keeps those with at least ``error / 2`` of its rows; a
-    key loses less than ``error / 2`` of the total this way, so every key at ``min_share`` is kept
-    and no key below ``min_share - error`` is reported.
-    """
-    if not 0 < error < min_share:
-        raise ValueError("error must be positive and smaller than min_share")
-    prune = error / 2
-    local = df.select(column).mapInPandas(_local_counts(column, prune), "key string, n long, is_total boolean")
-    total = local.where("is_total").agg(F.sum("n")).scalar()
-    candidates = local.where(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("approx_rows"))
-    return candidates.where(F.col("approx_rows") >= (F.lit(min_share) - F.lit(prune)) * total).select(
-        F.col("key").alias(column),
-        F.col("approx_rows").cast("double").alias("approx_rows"),
-        (F.col("approx_rows") / total).alias("share"),
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:
+    """Non-null keys holding at least ``min_share`` of all rows, with their exact counts."""
+    counts = df.groupBy(F.col(column).cast("string").alias(column)).count()
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(column).isNotNull() & (F.col("count") >= F.lit(min_share) * total)).select(
+        column, F.col("count").cast("double").alias("approx_rows"), (F.col("count") / total).alias("share")
     )
 
 
@@ -98,13 +63,12 @@ def robust_outliers(df: DataFrame, groups: Sequence[str], value: str, min_rows:
 
 
 def linear_forecast(daily: DataFrame, group: str, date_col: str, value: str, horizon: int = 7, history: int = 28) -> DataFrame:
-    """Per group, a least-squares line through the last ``history`` days, extended ``horizon`` days ahead.
+    """Per group, a least-squares line through the last ``history`` days of the table, extended ``horizon`` days ahead.
 
     Days without a row count as 0 inside the window; forecasts are floored at 0. The fit uses only
     sums over the group (one aggregate), so the work grows with groups, not with days.
     """
-    last = daily.groupBy(group).agg(F.max(date_col).alias("_last"))
-    window = daily.join(last, group).where(F.datediff("_last", date_col) < history)
+    window = daily.withColumn("_last", daily.agg(F.max(date_col)).scalar()).where(F.datediff("_last", date_col) < history)
     x = (F.lit(history - 1) - F.datediff("_last", date_col)).cast("double")
     y = F.col(value).cast("double")
     sums = window.groupBy(group, "_last").agg(F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"), F.count(F.lit(1)).alias("days_seen"))

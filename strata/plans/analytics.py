@@ -48,8 +48,8 @@ def approx_order_amount_quantiles(refined_orders: DataFrame, accuracy: int = 10_
     return q.select("status", F.col("n").alias("orders"), *[F.col(c).cast("decimal(10,2)").alias(c) for c in ("p25", "p50", "p75")])
 
 
-def heavy_hitter_customers(raw_orders: DataFrame, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
-    return stats.heavy_hitters(raw_orders, "customer_id", min_share, error)
+def heavy_hitter_customers(raw_orders: DataFrame, min_share: float = 0.01) -> DataFrame:
+    return stats.heavy_hitters(raw_orders, "customer_id", min_share)
 
 
 def task_duration_anomalies(task_summary: DataFrame, min_runs: int = 10, k: float = 5.0) -> DataFrame:
@@ -65,11 +65,13 @@ def task_duration_anomalies(task_summary: DataFrame, min_runs: int = 10, k: floa
 
 
 def daily_usage_forecast(usage: DataFrame, horizon: int = 7, history: int = 28) -> DataFrame:
-    """Next ``horizon`` days of usage per sku from a linear trend over the last ``history`` days of each sku.
+    """Next ``horizon`` days of usage per sku from a linear trend over the last ``history`` days of the table.
 
     A record delivered twice (same ``record_id``) counts once; corrections count signed, as billed.
     """
-    daily = usage.dropDuplicates(["record_id"]).groupBy("sku_name", "usage_date").agg(F.sum("usage_quantity").alias("usage"))
+    last = usage.agg(F.max("usage_date")).scalar()
+    recent = usage.where(F.col("usage_date") > F.date_sub(last, history))
+    daily = recent.dropDuplicates(["record_id"]).groupBy("sku_name", "usage_date").agg(F.sum("usage_quantity").alias("usage"))
     return stats.linear_forecast(daily, "sku_name", "usage_date", "usage", horizon, history).select(
         "sku_name", "forecast_date", F.col("forecast").alias("forecast_usage"), "slope", "days_seen"
     )

@@ -23,6 +23,7 @@ from strata.functions.columns import day, days_before, instant, utc_date
 from strata.operators import sequences
 from strata.sources.tables import read_table
 
+# Report time of the query jobs when none is given.
 AS_OF = "2026-12-31T12:00:00+00:00"
 AS_OF_DATE = "2026-12-31"
 TRAILING_DAYS = 30
@@ -33,9 +34,9 @@ WATCHED_JOB_IDS = ("900000000031337", "900000000062674", "900000000125348")
 WATCHED_PIPELINE_IDS = ("5e1f0c2a-7b3d-4c8e-9a61-2f4b8d0c1e77",)
 
 
-def cutoff(as_of: datetime | str, days: int) -> Column:
-    """Inclusive start of a trailing window of ``days`` days ending at ``as_of`` (no upper bound)."""
-    return days_before(instant(as_of), days)
+def cutoff(as_of: datetime | str | None, days: int) -> Column:
+    """Inclusive start of a trailing window of ``days`` days ending at ``as_of``, by default now (no upper bound)."""
+    return days_before(F.current_timestamp() if as_of is None else instant(as_of), days)
 
 
 def matching(names: DataFrame, id_column: str, pattern: str) -> DataFrame:
@@ -64,7 +65,7 @@ def run_history(
     names: DataFrame,
     id_column: str,
     pattern: str,
-    as_of: datetime | str,
+    as_of: datetime | str | None,
     days: int,
     date_name: str,
     count_name: str,
@@ -92,7 +93,7 @@ def job_run_history(
     job_runs: DataFrame,
     job_names: DataFrame,
     pattern: str = "%Sales%",
-    as_of: datetime | str = AS_OF,
+    as_of: datetime | str | None = None,
     days: int = TRAILING_DAYS,
     once_per_job: bool = False,
 ) -> DataFrame:
@@ -100,7 +101,7 @@ def job_run_history(
 
 
 def pipeline_update_history(
-    updates: DataFrame, pipeline_names: DataFrame, pattern: str = "%Sales%", as_of: datetime | str = AS_OF, days: int = TRAILING_DAYS
+    updates: DataFrame, pipeline_names: DataFrame, pattern: str = "%Sales%", as_of: datetime | str | None = None, days: int = TRAILING_DAYS
 ) -> DataFrame:
     return run_history(updates, pipeline_names, "pipeline_id", pattern, as_of, days, "update_date", "update_count", True)
 
@@ -109,7 +110,7 @@ def task_duration_trend(
     task_runs: DataFrame,
     job_names: DataFrame,
     pattern: str = "%Sales%Orchestration%",
-    as_of: datetime | str = AS_OF,
+    as_of: datetime | str | None = None,
     days: int = TRAILING_DAYS,
 ) -> DataFrame:
     """Every task run duration of matching jobs in the trailing window, unaggregated."""
@@ -120,7 +121,7 @@ def task_duration_trend(
     return (
         recent.join(jobs, "job_id", "left_semi")
         .select(utc_date("period_start_time").alias("run_date"), "task_key", "execution_duration_seconds")
-        .orderBy("run_date")
+        .orderBy("run_date", "task_key", "execution_duration_seconds")
     )
 
 
@@ -128,13 +129,13 @@ def daily_usage(
     usage: DataFrame,
     job_ids: Sequence[str] = WATCHED_JOB_IDS,
     pipeline_ids: Sequence[str] = WATCHED_PIPELINE_IDS,
-    as_of: date | str = AS_OF_DATE,
+    as_of: date | str | None = None,
     days: int = TRAILING_DAYS,
 ) -> DataFrame:
-    """Daily usage of the listed jobs or pipelines from ``as_of - days`` on (all record types, signed)."""
+    """Daily usage of the listed jobs or pipelines from ``as_of - days`` on, by default as of today (all record types, signed)."""
     listed = F.col("usage_metadata.job_id").isin(list(job_ids)) | F.col("usage_metadata.pipeline_id").isin(list(pipeline_ids))
     return (
-        usage.where((F.col("usage_date") >= F.date_sub(day(as_of), days)) & listed)
+        usage.where((F.col("usage_date") >= F.date_sub(utc_date(F.current_timestamp()) if as_of is None else day(as_of), days)) & listed)
         .groupBy("usage_date")
         .agg(F.sum("usage_quantity").cast("decimal(28,2)").alias("total_usage"))
         .orderBy("usage_date")
@@ -178,7 +179,7 @@ def collapse_task_runs(task_runs: DataFrame) -> DataFrame:
 
 
 def job_failure_rates(
-    run_summary: DataFrame, job_names: DataFrame, as_of: datetime | str = AS_OF, days: int = TRAILING_DAYS
+    run_summary: DataFrame, job_names: DataFrame, as_of: datetime | str | None = None, days: int = TRAILING_DAYS
 ) -> DataFrame:
     """Per job, finished runs started in the trailing window and the share that failed or timed out."""
     recent = run_summary.where((F.col("start_time") >= cutoff(as_of, days)) & F.col("result_state").isNotNull())
@@ -230,7 +231,7 @@ def usage_pivot_by_sku(usage: DataFrame, skus: Sequence[str] = SKUS) -> DataFram
 
 
 def dataflow_update_summary(
-    updates: DataFrame, pipeline_names: DataFrame, as_of: datetime | str = AS_OF, days: int = TRAILING_DAYS
+    updates: DataFrame, pipeline_names: DataFrame, as_of: datetime | str | None = None, days: int = TRAILING_DAYS
 ) -> DataFrame:
     """Per pipeline, updates started in the trailing window by final state, its latest state and current name."""
     per_update = updates.groupBy("update_id").agg(
@@ -255,26 +256,26 @@ def dataflow_update_summary(
 # Query jobs ----------------------------------------------------------------------------------
 
 
-def run_job_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job_run_history(read_table(spark, tables_dir, "job_runs"), read_table(spark, tables_dir, "job_names"))
+def run_job_run_history(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return job_run_history(read_table(spark, tables_dir, "job_runs"), read_table(spark, tables_dir, "job_names"), **({"as_of": AS_OF} | options))
 
 
-def run_job_run_history_once_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_job_run_history_once_per_job(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return job_run_history(
-        read_table(spark, tables_dir, "job_runs"), read_table(spark, tables_dir, "job_names"), once_per_job=True
+        read_table(spark, tables_dir, "job_runs"), read_table(spark, tables_dir, "job_names"), once_per_job=True, **({"as_of": AS_OF} | options)
     )
 
 
-def run_task_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return task_duration_trend(read_table(spark, tables_dir, "task_runs"), read_table(spark, tables_dir, "job_names"))
+def run_task_duration_trend(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return task_duration_trend(read_table(spark, tables_dir, "task_runs"), read_table(spark, tables_dir, "job_names"), **({"as_of": AS_OF} | options))
 
 
-def run_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_usage(read_table(spark, tables_dir, "usage_records"))
+def run_daily_usage(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return daily_usage(read_table(spark, tables_dir, "usage_records"), **({"as_of": AS_OF_DATE} | options))
 
 
-def run_dataflow_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pipeline_update_history(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"))
+def run_dataflow_update_history(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return pipeline_update_history(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"), **({"as_of": AS_OF} | options))
 
 
 def run_current_job_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,8 +290,8 @@ def run_task_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collapse_task_runs(read_table(spark, tables_dir, "task_runs"))
 
 
-def run_job_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job_failure_rates(collapse_job_runs(read_table(spark, tables_dir, "job_runs")), read_table(spark, tables_dir, "job_names"))
+def run_job_failure_rates(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return job_failure_rates(collapse_job_runs(read_table(spark, tables_dir, "job_runs")), read_table(spark, tables_dir, "job_names"), **({"as_of": AS_OF} | options))
 
 
 def run_consecutive_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,8 +306,8 @@ def run_usage_pivot_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage_pivot_by_sku(read_table(spark, tables_dir, "usage_records"))
 
 
-def run_dataflow_update_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dataflow_update_summary(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"))
+def run_dataflow_update_summary(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return dataflow_update_summary(read_table(spark, tables_dir, "pipeline_updates"), read_table(spark, tables_dir, "pipeline_names"), **({"as_of": AS_OF} | options))
 
 
 def usage_corrections_by_date(usage: DataFrame) -> DataFrame:

@@ -4,16 +4,16 @@ An environment is one root folder; two roots never share data. Under it:
 
 - ``generations/g<micros>/``: raw tables, their ingest state (the record of files taken), and the
   latest version of every key before any rule, kept as a ``KeyedLog``. Each run appends only the
-  raw rows that arrived after what the state already holds (each sink file holds one run, so
-  Parquet statistics on ``_ingested_at`` skip the rest), and the refined tables are rebuilt from
-  that state instead of from all history. A full refresh starts a new generation, so it forgets
+  raw files that the state doesn't hold yet, whatever their rows' arrival times, and the refined
+  tables are rebuilt from that state instead of from all history. A full refresh starts a new generation, so it forgets
   every taken file and rereads all files as they are now; the new generation becomes current only
   after it has been fully built.
-- ``tables/``: versioned refined, summary and check-report tables (``TableStore``).
+- ``releases/r<micros>/``: the refined, summary and check-report tables of one run. Readers use
+  the newest release with a commit mark, which is written last, so they change over to all tables
+  of a run at once and keep the old ones if a run breaks off.
 - ``_run.lock``: held while a run is active, so only one run per environment proceeds.
 
-Checks run after the tables are published; a failed check fails the run after the report has been
-stored, and leaves the published tables in place.
+A failed check fails the run after its tables and report have been released.
 """
 
 from __future__ import annotations
@@ -42,22 +42,36 @@ class Environment:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = Hdfs(spark)
-        self.tables = TableStore(spark, f"{self.root}/tables")
 
-    def generations(self) -> list[str]:
-        return sorted(p for p, is_dir, _ in self.fs.list(f"{self.root}/generations") if is_dir)
+    def _newest(self, kind: str) -> str | None:
+        folders = sorted(p for p, is_dir, _ in self.fs.list(f"{self.root}/{kind}") if is_dir)
+        return next((p for p in reversed(folders) if self.fs.exists(f"{p}/{COMMITTED}")), None)
+
+    def _new(self, kind: str) -> str:
+        path = f"{self.root}/{kind}/{kind[0]}{time.time_ns() // 1000:020d}"
+        self.fs.mkdirs(path)
+        return path
+
+    def commit(self, folder: str) -> None:
+        """Make a generation or release the current one."""
+        self.fs.write_text(f"{folder}/{COMMITTED}", datetime.now(timezone.utc).isoformat())
 
     def current_generation(self) -> str | None:
-        done = [g for g in self.generations() if self.fs.exists(f"{g}/{COMMITTED}")]
-        return done[-1] if done else None
+        return self._newest("generations")
 
     def new_generation(self) -> str:
-        path = f"{self.root}/generations/g{time.time_ns() // 1000:020d}"
-        self.fs.mkdirs(path)
-        return path
+        return self._new("generations")
+
+    def new_release(self) -> TableStore:
+        return TableStore(self.spark, self._new("releases"))
 
-    def commit(self, generation: str) -> None:
-        self.fs.write_text(f"{generation}/{COMMITTED}", datetime.now(timezone.utc).isoformat())
+    @property
+    def tables(self) -> TableStore:
+        """The tables of the newest complete run."""
+        release = self._newest("releases")
+        if release is None:
+            raise FileNotFoundError(f"no refresh has completed under {self.root}")
+        return TableStore(self.spark, release)
 
     def raw(self, generation: str, entity: str) -> DataFrame:
         return read_raw(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity])
@@ -67,19 +81,21 @@ class Environment:
         return KeyedLog(f"{generation}/_state/latest_{entity}", [key], order, compact_every=30)
 
     def merge_new_rows(self, generation: str, entity: str) -> DataFrame:
-        """Append the raw rows not yet in the latest-version state, then return the state's winners."""
-        state = self.latest_state(generation, entity)
-        raw = self.raw(generation, entity)
-        stored = state.log(self.spark)
-        batch_ids = [p for p, is_dir, _ in self.fs.list(state.batches) if is_dir and "batch=" in p]
-        if stored is None:
-            new_rows = raw
-        else:
-            # One value; as a literal it reaches the Parquet scan and skips the files of earlier runs.
-            merged_upto = stored.agg(F.max("_ingested_at")).first()[0]
-            new_rows = raw if merged_upto is None else raw.where(F.col("_ingested_at") > F.lit(merged_upto))
+        """Append the raw files not yet in the latest-version state, then return the state's winners.
+
+        The names of merged files are recorded after their rows are stored; a run that breaks off in
+        between is followed by one that writes the same batch again.
+        """
+        state, raw = self.latest_state(generation, entity), self.raw(generation, entity)
+        merged = f"{state.path}/merged"
+        records = [p for p, is_dir, _ in self.fs.list(merged) if not is_dir]
+        known = {r.value for r in self.spark.read.text(merged).collect()} if records else set()
+        names = sorted({p.rsplit("/", 1)[-1] for p in raw.inputFiles()} - known)
+        table = IngestPaths.under(generation, entity).table
+        new_rows = self.spark.read.schema(raw.schema).parquet(*[f"{table}/{n}" for n in names]) if names else raw.where("false")
         columns = sales.CUSTOMER_COLUMNS if entity == "customers" else sales.ORDER_COLUMNS
-        state.append(new_rows.select(*columns), len(batch_ids))
+        state.append(new_rows.select(*columns), len(records))
+        self.fs.write_text(f"{merged}/{len(records):012d}", "\n".join(names))
         return state.read(self.spark)
 
 
@@ -93,22 +109,24 @@ def refresh(
 ) -> DataFrame:
     """Run one refresh of an environment and return its stored check report.
 
-    ``run_time`` stamps every row taken by this run; it must be later than any earlier run's.
+    ``run_time`` stamps every row taken by this run; versions of a key rank by it.
     """
     env = Environment(spark, root)
     stamp = run_time or datetime.now(timezone.utc)
-    with env.tables.lock():
+    with TableStore(spark, env.root).lock():
         current = None if full_refresh else env.current_generation()
         generation = current or env.new_generation()
+        release = env.new_release()
         for entity, schema in ENTITY_SCHEMAS.items():
             ingest_csv(spark, landing_dir, entity, schema, IngestPaths.under(generation, entity), stamp)
         raw_c, raw_o = env.raw(generation, "customers"), env.raw(generation, "orders")
         latest_c, latest_o = env.merge_new_rows(generation, "customers"), env.merge_new_rows(generation, "orders")
-        layers = checks.publish_layers(env.tables, latest_c, latest_o, already_latest=True)
+        layers = checks.publish_layers(release, latest_c, latest_o, already_latest=True)
+        report = checks.validation_report(raw_c, raw_o, layers["customers"], layers["orders"], layers["summary"])
+        release.publish(report, "check_report")
         if generation != current:
             env.commit(generation)
-        report = checks.validation_report(raw_c, raw_o, layers["customers"], layers["orders"], layers["summary"])
-        env.tables.publish(report, "check_report")
+        env.commit(release.root)
         stored = env.tables.read("check_report")
     if fail_on_check:
         checks.raise_on_failure(stored)

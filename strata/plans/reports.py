@@ -8,6 +8,8 @@ the customer side and splits skewed partitions of the order side.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ TOP_K = 10
 
 def completed_orders_missing_from_gold(raw_customers: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Completed refined orders whose customer is not a refined customer, with the reason."""
-    missing = orders.where(F.col("status") == sales.COMPLETED).join(customers.select("customer_id"), "customer_id", "left_anti")
-    known = raw_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_known", F.lit(True))
+    seen = raw_customers.select("customer_id", F.lit(False).alias("refined")).union(customers.select("customer_id", F.lit(True)))
+    known = seen.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("refined").alias("_refined"))
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .when(F.col("_known"), F.lit("dropped_customer"))
+        .when(F.col("_refined").isNotNull(), F.lit("dropped_customer"))
         .otherwise(F.lit("unknown_customer"))
     )
-    return missing.join(known, "customer_id", "left").select("order_id", "customer_id", "amount", "order_date", reason.alias("reason"))
+    completed = orders.where(F.col("status") == sales.COMPLETED).join(known, "customer_id", "left")
+    return completed.where(~F.coalesce("_refined", F.lit(False))).select("order_id", "customer_id", "amount", "order_date", reason.alias("reason"))
 
 
 def customers_without_completed_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,12 +54,14 @@ def segment_sales_summary(summary: DataFrame) -> DataFrame:
         F.sum("total_amount").cast("decimal(30,2)").alias("total_amount"),
         F.sum("order_count").cast("bigint").alias("order_count"),
     )
+    # Whole millionths, half up: a decimal quotient would be rounded twice.
+    millionths = F.expr("(total_amount * 2000000 + order_count) div (2 * order_count)")
     return per_segment.select(
         "segment",
         "customers",
         "total_amount",
         "order_count",
-        sales.average(F.col("total_amount"), F.col("order_count"), "decimal(38,6)").alias("avg_order_amount"),
+        F.when(F.col("order_count") > 0, millionths.cast("decimal(38,0)") * F.lit(Decimal("0.000001"))).alias("avg_order_amount"),
     )
 
 

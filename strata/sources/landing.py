@@ -64,6 +64,7 @@ TYPE_NAMES = {
     T.IntegerType: "integer",
     T.LongType: "bigint",
     T.DoubleType: "double",
+    T.DecimalType: "double",
     T.DateType: "date",
     T.TimestampType: "timestamp",
     T.TimestampNTZType: "timestamp",

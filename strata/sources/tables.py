@@ -164,7 +164,7 @@ class TableStore:
         path = f"{self.root}/{name}"
         self.fs.mkdirs(self.root)
         if not self.fs.create_exclusive(path, time.strftime("%Y-%m-%dT%H:%M:%S")):
-            raise RuntimeError(f"another run holds {path}")
+            raise RuntimeError(f"another run holds {path}; if that run was killed, delete the file")
         try:
             yield
         finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from compare import assert_same_rows, reference_sql
@@ -115,3 +117,10 @@ def test_sequence_helpers_stitch_partition_edges(spark):
             assert row._prev.v == dict(((k, t), v) for k, t, v in rows)[(row.k, row.t - 1)]
         last = max(t for k, t, _ in rows if k == row.k)
         assert (row._next is None) == (row.t == last)
+
+
+def test_segment_average_is_rounded_once(spark):
+    """Made-up sums whose sixth decimal changes if the quotient is rounded before."""
+    rows = [("a", Decimal("0.01"), 20001), ("b", Decimal("0.01"), 20000), ("c", Decimal("10.00"), 3)]
+    got = reports.segment_sales_summary(spark.createDataFrame(rows, "segment string, total_amount decimal(20,2), order_count long"))
+    assert {r.segment: float(r.avg_order_amount) for r in got.collect()} == {"a": 0.0, "b": 0.000001, "c": 3.333333}
