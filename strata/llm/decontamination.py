@@ -1,26 +1,30 @@
-"""Benchmark items that occur in documents, also with other numbers, names or units.
-
-Words become a template: numbers, names (any word with a capital) and units turn into typed
-placeholders. Windows of six template words are hashed and joined: all of an item, every third of a
-document, so that eight words in a row that agree always meet. Each hit proposes a place where a
-whole item may lie in a document. There, the item and the document are compared word by word: enough of the template must
-agree, and one value of the item must always stand for the same value in the document. All of it
-is DataFrame functions.
+"""Benchmark items that occur in documents, also with words put in or left out, or with other numbers, names or units.
+
+Windows of six words are hashed and joined, all of an item with every third of a document as a
+template in which numbers, names (any word with a capital) and units are
+typed placeholders. Hits of one
+item whose offsets differ by a few words make one place. There, every item word is compared with the
+document's word at the offset of the nearest hit: enough words must agree, and one value of the item
+must always stand for the same value in the document. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.lookup import with_ids
 from strata.sources.tables import read_table
 
 WINDOW, STRIDE = 6, 3
+#: Words by which the offset may change between neighbouring hits of one place.
+DRIFT = 5
 LEAST_SHARE = 0.6
-#: Plain words that a window of an item needs, so that rows of figures or names propose nothing.
+#: A part of a long item counts from this many words and this share on, so that half an item does.
+PART_WORDS, PART_SHARE = 13, 0.45
+#: Plain words that a template window of an item needs, so that rows of figures or names propose nothing.
 LEAST_PLAIN = 3
 #: Item windows that may be sent to every executor, at 16 bytes each.
 BROADCAST_WINDOWS = 500_000
@@ -38,6 +42,11 @@ def words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+")
 
 
+def folded(text: Column) -> Column:
+    """Lower case, equal for a text and its copy in capitals (``ß`` and ``SS`` too)."""
+    return F.lower(F.upper(text))
+
+
 def _template_word(word: Column) -> Column:
     first = F.ascii(word)
     return (
@@ -53,64 +62,106 @@ def template(tokens: Column) -> Column:
     return F.transform(tokens, _template_word)
 
 
-def windows(text: Column, stride: int, least_plain: int = 0) -> Column:
-    """A hash for every ``stride``-th run of ``WINDOW`` template words; a shorter text has one, of all its words.
+def document_windows(text: Column) -> Column:
+    """Hashes of the windows that begin at every ``STRIDE``-th word.
 
-    Runs with fewer than ``least_plain`` words that aren't placeholders get null.
+    At the end of the text, windows are shorter.
     """
 
     def runs(codes: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(codes), F.lit(STRIDE)), lambda k: F.xxhash64(F.slice(codes, k, WINDOW)))
+
+    return _let(template(words(text)), runs)
+
+
+def item_windows(text: Column) -> Column:
+    """Hashes of the windows of an item, null for those with too few plain words."""
+
+    def runs(codes: Column, least_plain: int) -> Column:
         def one(k: Column) -> Column:
             run = F.slice(codes, k, WINDOW)
-            if not least_plain:
-                return F.xxhash64(run)
             return F.when(F.size(F.filter(run, lambda c: ~c.between(NUMBER, UNIT))) >= least_plain, F.xxhash64(run))
 
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(codes) - WINDOW + 1, F.lit(1)), F.lit(stride)), one)
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(codes) - WINDOW + 1, F.lit(1))), one)
 
-    return _let(template(words(text)), runs)
+    return _let(template(words(text)), lambda codes: runs(codes, LEAST_PLAIN))
+
+
+def _places(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, runs``: for each place, the offsets of its hits with the item words from ``first`` to ``last`` between them."""
+    length = F.size(words(F.col("text")))
+    asked = items.select("item_id", length.alias("length"), F.posexplode(item_windows(F.col("text"))).alias("pos", "window")).where("window is not null")
+    asked = asked.select("item_id", "length", (F.col("pos") % F.greatest(F.col("length") - WINDOW + 1, F.lit(1))).alias("at"), "window").distinct().checkpoint()
+    held = texts.select("doc_id", F.ceil(F.size(words(F.col("text"))) / STRIDE).alias("size"), F.posexplode(document_windows(F.col("text"))).alias("pos", "window"))
+    asked_side = F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked
+    hits = held.join(asked_side, "window").select("doc_id", "item_id", "length", "at", (F.col("pos") % F.col("size") * STRIDE - F.col("at")).alias("offset"))
+    runs = hits.groupBy("doc_id", "item_id", "length", "offset").agg(
+        F.min("at").alias("first"), (F.max("at") + F.least(F.col("length"), F.lit(WINDOW)) - 1).alias("last")
+    )
+    by_offset = Window.partitionBy("doc_id", "item_id").orderBy("offset")
+    drift = F.when(F.col("length") < WINDOW, 0).otherwise(DRIFT)
+    begins = runs.withColumn("begins", F.coalesce(F.col("offset") - F.lag("offset").over(by_offset) > drift, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("place", F.sum("begins").over(by_offset))
+    return numbered.groupBy("doc_id", "item_id", "place").agg(F.collect_list(F.struct("first", "last", "offset")).alias("runs")).drop("place")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, share, changed_values`` for each place of an item in a document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``first_word`` counts from
-    0, ``share`` is the part of the item's template words found there (0.6 or more), and
-    ``changed_values`` the number of distinct item values that the document replaces. A place needs
-    eight template words in a row that agree, at least three of them plain words; an item of fewer
-    than six words is found only as a whole text. Null, empty and blank texts match nothing; equal
-    items are reported each, repeated rows once. Other columns are ignored.
+    0, ``share`` is the part of the item's words found there (0.6 or more, or 0.45 or more if
+    that is at least 13 words), and ``changed_values`` the number of distinct item values that the
+    document replaces. A place needs eight template words in a row that agree, with at least three plain ones; an item of fewer than six words is found only at the end of a text. Null, empty and blank texts
+    match nothing; equal items are reported each, repeated rows once. Other columns are ignored.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
-    asked = items.select("item_id", F.posexplode(windows(F.col("text"), 1, LEAST_PLAIN)).alias("at", "window")).where("window is not null").checkpoint()
+    items = benchmark.select("item_id", F.btrim(F.col("text").cast("string"), F.lit(" \t\n\x0b\f\r")).alias("text")).where("text <> ''").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    held = texts.select("doc_id", F.posexplode(windows(F.col("text"), STRIDE)).alias("place", "window"))
-    asked_side = F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked
-    places = held.join(asked_side, "window").select("doc_id", "item_id", (F.col("place") * STRIDE - F.col("at")).alias("first_word"))
-    places = places.distinct().checkpoint()
+    places = _places(texts, items).checkpoint()
 
     found = with_ids(texts, places.select("doc_id")).select("doc_id", words(F.col("text")).alias("held_words"))
     item_words = items.select("item_id", words(F.col("text")).alias("item_words"))
-    start, length = F.col("first_word"), F.size("item_words")
-    cut = F.concat(F.array_repeat(F.lit(""), F.greatest(-start, F.lit(0))), F.slice("held_words", F.greatest(start, F.lit(0)) + 1, length))
     pairs = places.join(item_words, "item_id").join(found, "doc_id")
-    pairs = pairs.select("doc_id", "item_id", "first_word", "item_words", F.slice(cut, 1, length).alias("held_words")).withColumns(
-        {"asked": template(F.col("item_words")), "found": template(F.col("held_words"))}
-    )
-    words_there = F.arrays_zip("item_words", "held_words", "asked", "found")
-    same = pairs.select("doc_id", "item_id", "first_word", length.alias("length"), F.filter(words_there, lambda w: w["asked"] == w["found"]).alias("same"))
-    slots = F.array_distinct(
-        F.transform(F.filter("same", lambda w: w["asked"].between(NUMBER, UNIT)), lambda w: F.struct(w["item_words"].alias("item"), w["held_words"].alias("held")))
-    )
-    judged = same.withColumn("slots", slots).select(
+
+    def nearest(word: Column, k: Column) -> Column:
+        def by(run: Column) -> Column:
+            held = F.coalesce(F.get("held_words", run["offset"] + k), F.lit(""))
+            away = F.greatest(run["first"] - k, k - run["last"], F.lit(0))
+            return F.struct(away.alias("away"), (folded(held) != folded(word)).alias("differs"), (run["last"] - run["first"]).alias("length"), held.alias("held"))
+
+        return F.struct(word.alias("item"), F.array_min(F.transform("runs", by)).alias("by"))
+
+    def compared(w: Column) -> Column:
+        item, held = w["item"], w["by"]["held"]
+        asked = _template_word(item)
+        return F.struct(
+            folded(item).alias("item"),
+            folded(held).alias("held"),
+            (asked == _template_word(held)).alias("alike"),
+            asked.between(NUMBER, UNIT).alias("slot"),
+            (w["by"]["away"] == 0).alias("inside"),
+        )
+
+    start = F.array_min(F.transform("runs", lambda r: F.struct(r["first"], r["offset"].alias("offset"))))["offset"]
+    aligned = pairs.select("doc_id", "item_id", start.alias("first_word"), F.transform(F.transform("item_words", nearest), compared).alias("aligned"))
+    inner = F.filter("aligned", lambda w: w["inside"] & w["alike"] & w["slot"])
+    slotted = aligned.withColumn("slots", F.array_distinct(F.transform(inner, lambda w: F.struct(w["item"].alias("item"), w["held"].alias("held")))))
+
+    def same(w: Column) -> Column:
+        """Beyond the hits, another value counts only if it doesn't contradict those between them."""
+        return (w["item"] == w["held"]) | (w["alike"] & ~F.exists("slots", lambda s: (s["item"] == w["item"]) & (s["held"] != w["held"])) | (w["alike"] & w["inside"]))
+
+    judged = slotted.select(
         "doc_id",
         "item_id",
         "first_word",
-        (F.size("same") / F.col("length")).alias("share"),
-        F.size(F.filter("slots", lambda s: s["item"] != s["held"])).alias("changed_values"),
+        F.size("aligned").alias("length"),
+        F.filter("aligned", same).alias("same"),
         (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))).alias("consistent"),
-    )
-    return judged.where((F.col("share") >= LEAST_SHARE) & F.col("consistent")).drop("consistent").distinct()
+    ).where("consistent")
+    changed = F.array_distinct(F.transform(F.filter("same", lambda w: w["item"] != w["held"]), lambda w: w["item"]))
+    measured = judged.select("doc_id", "item_id", "first_word", (F.size("same") / F.col("length")).alias("share"), F.size(changed).alias("changed_values"), F.size("same").alias("n"))
+    enough = (F.col("share") >= LEAST_SHARE) | ((F.col("share") >= PART_SHARE) & (F.col("n") >= PART_WORDS))
+    return measured.where(enough).drop("n").distinct()
 
 
 def run_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,22 @@ def test_items_are_found_with_other_values_but_not_by_chance(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_items_are_found_with_edits(spark):
+    """Invented texts: copies with a word put in or left out and of half an item."""
+    filler = "the river runs slowly past the old mill and nobody counts the hours "
+    tokens = ITEM.split()
+    middle = len(tokens) // 2
+    copies = [
+        " ".join([*tokens[:middle], "really", *tokens[middle:]]),
+        " ".join([*tokens[:middle], *tokens[middle + 1 :]]),
+        " ".join(tokens[:middle]),
+    ]
+    rows = [(k, filler + copy + " " + filler) for k, copy in enumerate(copies)]
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert found == {(k, 9) for k in range(len(copies))}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     langs = {r.doc_id: r.lang for r in read_table(spark, sf001, "documents").select("doc_id", "lang").collect()}
     judged = [r for r in run_document_languages(spark, sf001).collect() if r.held_out and r.lang_pred != "und" and langs[r.doc_id]]
