@@ -1,7 +1,7 @@
-"""Benchmark items that occur in documents, also with words put in or left out, or with other numbers, names or units.
+"""Benchmark items that occur in documents, in any case, with words put in or left out, or with other numbers, names or units.
 
-Windows of six words are hashed and joined, all of an item with every third of a document as a
-template in which numbers, names (any word with a capital) and units are
+Windows of six words are hashed and joined, all of an item with every third of a document, in two forms: the
+words in lower case, and a template in which numbers, names (any word with a capital) and units are
 typed placeholders. Hits of one
 item whose offsets differ by a few words make one place. There, every item word is compared with the
 document's word at the offset of the nearest hit: enough words must agree, and one value of the item
@@ -62,8 +62,13 @@ def template(tokens: Column) -> Column:
     return F.transform(tokens, _template_word)
 
 
+def literal(text: Column) -> Column:
+    """Hashes of the lower-case words of a text."""
+    return F.transform(words(folded(text)), lambda word: F.xxhash64(word))
+
+
 def document_windows(text: Column) -> Column:
-    """Hashes of the windows that begin at every ``STRIDE``-th word.
+    """Hashes of the windows that begin at every ``STRIDE``-th word, for both forms in turn.
 
     At the end of the text, windows are shorter.
     """
@@ -71,11 +76,11 @@ def document_windows(text: Column) -> Column:
     def runs(codes: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.size(codes), F.lit(STRIDE)), lambda k: F.xxhash64(F.slice(codes, k, WINDOW)))
 
-    return _let(template(words(text)), runs)
+    return F.concat(_let(literal(text), runs), _let(template(words(text)), runs))
 
 
 def item_windows(text: Column) -> Column:
-    """Hashes of the windows of an item, null for those with too few plain words."""
+    """Hashes of the windows of an item in both forms, null for template windows with too few plain words."""
 
     def runs(codes: Column, least_plain: int) -> Column:
         def one(k: Column) -> Column:
@@ -84,7 +89,7 @@ def item_windows(text: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(1), F.greatest(F.size(codes) - WINDOW + 1, F.lit(1))), one)
 
-    return _let(template(words(text)), lambda codes: runs(codes, LEAST_PLAIN))
+    return F.concat(_let(literal(text), lambda codes: runs(codes, 0)), _let(template(words(text)), lambda codes: runs(codes, LEAST_PLAIN)))
 
 
 def _places(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -111,7 +116,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``first_word`` counts from
     0, ``share`` is the part of the item's words found there (0.6 or more, or 0.45 or more if
     that is at least 13 words), and ``changed_values`` the number of distinct item values that the
-    document replaces. A place needs eight template words in a row that agree, with at least three plain ones; an item of fewer than six words is found only at the end of a text. Null, empty and blank texts
+    document replaces. A place needs eight words in a row that agree in any case, or eight template
+    words with at least three plain ones; an item of fewer than six words is found only at the end of a text. Null, empty and blank texts
     match nothing; equal items are reported each, repeated rows once. Other columns are ignored.
     """
     items = benchmark.select("item_id", F.btrim(F.col("text").cast("string"), F.lit(" \t\n\x0b\f\r")).alias("text")).where("text <> ''").distinct()

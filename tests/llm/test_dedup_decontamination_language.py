@@ -64,12 +64,14 @@ def test_items_are_found_with_other_values_but_not_by_chance(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
-def test_items_are_found_with_edits(spark):
-    """Invented texts: copies with a word put in or left out and of half an item."""
+def test_items_are_found_in_any_case_with_edits(spark):
+    """Invented texts: copies in capitals, with a word put in or left out and of half an item."""
     filler = "the river runs slowly past the old mill and nobody counts the hours "
     tokens = ITEM.split()
     middle = len(tokens) // 2
     copies = [
+        ITEM.upper(),
+        ITEM.title(),
         " ".join([*tokens[:middle], "really", *tokens[middle:]]),
         " ".join([*tokens[:middle], *tokens[middle + 1 :]]),
         " ".join(tokens[:middle]),
