@@ -1,8 +1,8 @@
 """Benchmark items that occur in documents, in any case, with words put in or left out, or with other numbers, names or units.
 
-Windows of six words are hashed and joined, all of an item with every third of a document, in two forms: the
+Windows of six words are hashed and joined, all of an item with all of a document, in two forms: the
 words in lower case, and a template in which numbers, names (any word with a capital) and units are
-typed placeholders. Hits of one
+typed placeholders. Items of fewer than six words have one window of their own length. Hits of one
 item whose offsets differ by a few words make one place. There, every item word is compared with the
 document's word at the offset of the nearest hit: enough words must agree, and one value of the item
 must always stand for the same value in the document. All of it is DataFrame functions.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.llm.lookup import with_ids
 from strata.sources.tables import read_table
 
-WINDOW, STRIDE = 6, 3
+WINDOW = 6
 #: Words by which the offset may change between neighbouring hits of one place.
 DRIFT = 5
 LEAST_SHARE = 0.6
@@ -67,14 +67,17 @@ def literal(text: Column) -> Column:
     return F.transform(words(folded(text)), lambda word: F.xxhash64(word))
 
 
-def document_windows(text: Column) -> Column:
-    """Hashes of the windows that begin at every ``STRIDE``-th word, for both forms in turn.
+def document_windows(text: Column, lengths: list[int]) -> Column:
+    """Hashes of the windows that begin at each word: for both forms and every length, one for each word in turn.
 
     At the end of the text, windows are shorter.
     """
 
     def runs(codes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(codes), F.lit(STRIDE)), lambda k: F.xxhash64(F.slice(codes, k, WINDOW)))
+        def of_length(length: int) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.size(codes)), lambda k: F.xxhash64(F.slice(codes, k, length)))
+
+        return F.concat(*map(of_length, lengths))
 
     return F.concat(_let(literal(text), runs), _let(template(words(text)), runs))
 
@@ -97,9 +100,10 @@ def _places(texts: DataFrame, items: DataFrame) -> DataFrame:
     length = F.size(words(F.col("text")))
     asked = items.select("item_id", length.alias("length"), F.posexplode(item_windows(F.col("text"))).alias("pos", "window")).where("window is not null")
     asked = asked.select("item_id", "length", (F.col("pos") % F.greatest(F.col("length") - WINDOW + 1, F.lit(1))).alias("at"), "window").distinct().checkpoint()
-    held = texts.select("doc_id", F.ceil(F.size(words(F.col("text"))) / STRIDE).alias("size"), F.posexplode(document_windows(F.col("text"))).alias("pos", "window"))
+    lengths = sorted({WINDOW} | {r.length for r in asked.where(F.col("length") < WINDOW).select("length").distinct().collect()})
+    held = texts.select("doc_id", F.size(words(F.col("text"))).alias("size"), F.posexplode(document_windows(F.col("text"), lengths)).alias("pos", "window"))
     asked_side = F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked
-    hits = held.join(asked_side, "window").select("doc_id", "item_id", "length", "at", (F.col("pos") % F.col("size") * STRIDE - F.col("at")).alias("offset"))
+    hits = held.join(asked_side, "window").select("doc_id", "item_id", "length", "at", (F.col("pos") % F.col("size") - F.col("at")).alias("offset"))
     runs = hits.groupBy("doc_id", "item_id", "length", "offset").agg(
         F.min("at").alias("first"), (F.max("at") + F.least(F.col("length"), F.lit(WINDOW)) - 1).alias("last")
     )
@@ -116,8 +120,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``first_word`` counts from
     0, ``share`` is the part of the item's words found there (0.6 or more, or 0.45 or more if
     that is at least 13 words), and ``changed_values`` the number of distinct item values that the
-    document replaces. A place needs eight words in a row that agree in any case, or eight template
-    words with at least three plain ones; an item of fewer than six words is found only at the end of a text. Null, empty and blank texts
+    document replaces. A place needs six words in a row that agree in any case, or six template words
+    with at least three plain ones; an item of fewer than six words must be there as a whole, and is
+    then reported wherever it stands, even if it is a single common word. Null, empty and blank texts
     match nothing; equal items are reported each, repeated rows once. Other columns are ignored.
     """
     items = benchmark.select("item_id", F.btrim(F.col("text").cast("string"), F.lit(" \t\n\x0b\f\r")).alias("text")).where("text <> ''").distinct()

@@ -64,8 +64,8 @@ def test_items_are_found_with_other_values_but_not_by_chance(spark):
     assert contaminated(docs, items.limit(0)).count() == 0
 
 
-def test_items_are_found_in_any_case_with_edits(spark):
-    """Invented texts: copies in capitals, with a word put in or left out and of half an item."""
+def test_items_are_found_in_any_case_with_edits_and_when_short(spark):
+    """Invented texts: copies in capitals, with a word put in or left out, of half an item, and of short items at any word."""
     filler = "the river runs slowly past the old mill and nobody counts the hours "
     tokens = ITEM.split()
     middle = len(tokens) // 2
@@ -76,10 +76,12 @@ def test_items_are_found_in_any_case_with_edits(spark):
         " ".join([*tokens[:middle], *tokens[middle + 1 :]]),
         " ".join(tokens[:middle]),
     ]
+    short = {20: "What is the capital of France?", 21: "Who wrote Faust?", 22: "What is 12 + 35 * 4 - 18 / 6 ?"}
     rows = [(k, filler + copy + " " + filler) for k, copy in enumerate(copies)]
-    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    rows += [(100 * item + k, "so " * k + text + " " + filler) for item, text in short.items() for k in range(4)]
+    items = spark.createDataFrame([(9, ITEM), *short.items()], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
-    assert found == {(k, 9) for k in range(len(copies))}
+    assert found == {(k, 9) for k in range(len(copies))} | {(100 * item + k, item) for item in short for k in range(4)}
 
 
 def test_languages_of_held_out_documents(spark, sf001):
