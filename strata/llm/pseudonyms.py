@@ -25,16 +25,20 @@ ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73_049
 CLASSES = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 ALPHABET = {c: letters for letters in CLASSES for c in letters}
-PATTERN = re.compile(
-    r"""(?P<email>(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})
-    |(?P<iban>\b[A-Z]{2}\d\d(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?\b)
-    |(?P<date>(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-]))
-    |(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d))
-    |(?P<card>(?<![\d-])\d(?:[\ -]?\d){12,18}(?![\d]))
-    |(?P<phone>(?<![\w+])(?:\+\d{1,3}[\ .-]?)?(?:\(\d{2,4}\)\ ?|\d{3}[.-])\d{3}[\ .-]\d{4}(?!\d))
-    """,
-    re.ASCII | re.VERBOSE,
-)
+PATTERNS = {
+    "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "date": r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
+    "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
+    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d])",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+}
+KINDS = list(PATTERNS)
+SINGLE = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
+#: Kinds written in groups, and where a group ends within a value.
+GROUPED = {"iban", "card"}
+GROUP_END = re.compile(r"(?<=[A-Z0-9])[^A-Z0-9]")
 
 
 def permute(digits: list[int], radices: list[int], key: bytes, use: str) -> list[int]:
@@ -77,7 +81,7 @@ def luhn(digits: str) -> int:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if luhn(digits[:-1]) != int(digits[-1]):
+    if len(digits) < 13 or luhn(digits[:-1]) != int(digits[-1]):
         return None
     drawn = _characters(digits[:-1], key, "card")
     rest = iter(drawn + str(luhn(drawn)))
@@ -90,7 +94,7 @@ def _iban_rest(country: str, account: str) -> int:
 
 def _iban(text: str, key: bytes) -> str | None:
     plain = text.replace(" ", "")
-    if _iban_rest(plain[:2], plain[4:]) != int(plain[2:4]):
+    if len(plain) < 12 or _iban_rest(plain[:2], plain[4:]) != int(plain[2:4]):
         return None
     account = _characters(plain[4:], key, f"iban {plain[:2]}")
     rest = iter(f"{plain[:2]}{_iban_rest(plain[:2], account):02d}{account}")
@@ -132,15 +136,34 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return MAKERS[kind](value, key)
 
 
+def valid_at(text: str, start: int, kind: str, key: bytes) -> tuple[str, int, str] | None:
+    """Kind, end and pseudonym of the valid value at ``start``, looking from ``kind`` on.
+
+    A number may be followed by others that look like further groups of it, so shorter lengths are
+    tried at the borders of its groups, the longest first.
+    """
+    for name in KINDS[KINDS.index(kind) :]:
+        if match := SINGLE[name].match(text, start):
+            value = match[0]
+            borders = [m.start() for m in GROUP_END.finditer(value)] if name in GROUPED else []
+            for end in [len(value), *reversed(borders)]:
+                if (new := pseudonym(name, value[:end], key)) is not None:
+                    return name, start + end, new
+    return None
+
+
 def _replacer(key: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def one(text: str | None) -> tuple[str | None, list[dict]]:
         parts, found, done = [], [], 0
-        for match in PATTERN.finditer(text or ""):
-            new = pseudonym(match.lastgroup, match[0], key)
-            if new is not None:
-                parts += [text[done : match.start()], new]
-                done = match.end()
-                found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
+        match = PATTERN.search(text or "")
+        while match:
+            start = match.start()
+            if valid := valid_at(text, start, match.lastgroup, key):
+                kind, end, new = valid
+                parts += [text[done:start], new]
+                done = end
+                found.append({"kind": kind, "start": start, "end": end})
+            match = PATTERN.search(text, done if valid else start + 1)
         return ("".join([*parts, text[done:]]) if found else text), found
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
