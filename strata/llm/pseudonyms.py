@@ -28,17 +28,29 @@ ALPHABET = {c: letters for letters in CLASSES for c in letters}
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "date": r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])",
+    "date": r"(?<![\d.-])(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)(?![\d-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\w+])(?:\+[1-9](?:[ ./()-]{0,3}\d){6,17}|(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
 }
 KINDS = list(PATTERNS)
 SINGLE = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
 #: Kinds written in groups, and where a group ends within a value.
-GROUPED = {"iban", "card"}
+GROUPED = {"iban", "card", "phone"}
 GROUP_END = re.compile(r"(?<=[A-Z0-9])[^A-Z0-9]")
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+#: Least and most digits after the country code, and for countries not listed.
+NATIONAL = {
+    **dict.fromkeys(["+1", "+7", "+30", "+52", "+90", "+91", "+98"], (10, 10)),
+    **dict.fromkeys(["+27", "+31", "+33", "+34", "+40", "+41", "+48", "+56", "+61", "+93", "+94", "+351", "+380", "+420", "+421", "+966"], (9, 9)),
+    **dict.fromkeys(["+45", "+47", "+65", "+370", "+371", "+386", "+852"], (8, 8)),
+    **dict.fromkeys(["+32", "+36", "+51", "+66", "+385", "+971", "+972"], (8, 9)),
+    **dict.fromkeys(["+44", "+81", "+84", "+92"], (9, 10)),
+    **dict.fromkeys(["+54", "+55", "+86"], (10, 11)),
+}
+ANY_NATIONAL = (6, 12)
 
 
 def permute(digits: list[int], radices: list[int], key: bytes, use: str) -> list[int]:
@@ -106,15 +118,36 @@ def _ip(text: str, key: bytes) -> str | None:
     return ".".join(map(str, permute(parts, [256] * 4, key, "ip"))) if max(parts) < 256 else None
 
 
+def _shape(parts: list[str]) -> list[tuple[int, bool]]:
+    """Widths of the parts of a date, and which of them can't be a month."""
+    return [(len(part), int(part) > 12) if len(parts[0]) < 4 else (len(part), False) for part in parts]
+
+
 def _date(text: str, key: bytes) -> str | None:
+    """Another date in the same order, widths and separators.
+
+    Where day and month could be either, slashes mean month first, dots and hyphens day first. Such
+    dates only become others that could be either, so that no two dates get one pseudonym.
+    """
+    parts, marks = re.findall(r"\d+", text), re.findall(r"\D", text)
+    if marks[0] != marks[1]:
+        return None
+    day_first = int(parts[0]) > 12 or (marks[0] != "/" and int(parts[1]) <= 12)
+    order = [0, 1, 2] if len(parts[0]) == 4 else [2, 1, 0] if day_first else [2, 0, 1]
     try:
-        day = date.fromisoformat(text).toordinal() - FIRST_DAY
+        day = date(*(int(parts[k]) for k in order)).toordinal() - FIRST_DAY
     except ValueError:
         return None
-    first, second = permute([*divmod(day, 367)], [DAYS // 367 + 1, 367], key, "date")
-    while first * 367 + second >= DAYS:
-        first, second = permute([first, second], [DAYS // 367 + 1, 367], key, "date")
-    return date.fromordinal(FIRST_DAY + first * 367 + second).isoformat()
+    pair = [*divmod(day, 367)]
+    while True:
+        pair = permute(pair, [DAYS // 367 + 1, 367], key, "date")
+        if pair[0] * 367 + pair[1] < DAYS:
+            drawn = date.fromordinal(FIRST_DAY + pair[0] * 367 + pair[1])
+            new = [""] * 3
+            for k, number in zip(order, (drawn.year, drawn.month, drawn.day), strict=True):
+                new[k] = f"{number:0{len(parts[k])}d}"
+            if _shape(new) == _shape(parts):
+                return marks[0].join(new)
 
 
 def _email(text: str, key: bytes) -> str:
@@ -122,9 +155,16 @@ def _email(text: str, key: bytes) -> str:
     return f"{_characters(name, key, 'email')}.{ending}"
 
 
-def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d+|", text)[0]
-    return country + _characters(text[len(country) :], key, f"phone {country}")
+def _phone(text: str, key: bytes) -> str | None:
+    """Country code and a trunk zero in brackets stay; international numbers need a length that their country has."""
+    code = COUNTRY.match(text)
+    country = code[0] if code else ""
+    rest = text[len(country) :]
+    trunk = re.match(r"[ ./-]?\(0\)|", rest)[0]
+    least, most = NATIONAL.get(country, ANY_NATIONAL)
+    if country and not least <= sum(c.isdigit() for c in rest[len(trunk) :]) <= most:
+        return None
+    return country + trunk + _characters(rest[len(trunk) :], key, f"phone {country}")
 
 
 MAKERS: dict[str, Callable[[str, bytes], str | None]] = {"email": _email, "iban": _iban, "date": _date, "ip": _ip, "card": _card, "phone": _phone}
@@ -180,7 +220,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """``doc_id, text, found`` for every row of ``docs`` (``doc_id, text``), with pseudonyms in the text.
 
     ``found`` lists kind, start and end of each replaced value in the original text, in characters
-    from 0. Values that fail their validation (check digits, calendar, range) stay. Null stays null.
+    from 0. Values that fail their validation (check digits, calendar, range) stay, as do
+    dates outside 1900 to 2099. Null stays null.
     Repeated rows are handled each, other columns are ignored, and an empty table gives an empty
     result. Whoever has ``key`` can reverse the pseudonyms, so keep it secret.
     """
