@@ -17,7 +17,7 @@ from strata.sources.tables import fresh_dir, read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; those without text or letters go."""
+    """Documents whose language is recognised, or all if none has a label; those without text or letters go."""
     return keep_known_languages(docs, fit_languages(docs))
 
 

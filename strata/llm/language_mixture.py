@@ -143,11 +143,19 @@ def _detector(names: list[str], likelihood: np.ndarray) -> Callable[[Iterator[pa
 
 
 def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` (``text`` and any other columns) whose text has a recognised language."""
+    """The rows of ``docs`` (``text`` and any other columns) whose text has a recognised language.
+
+    When no language was learned, all texts with a letter are kept.
+    """
     detector = _detector(*model)
+    learned = bool(model[0])
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not learned:
+                texts = batch.column(batch.schema.names.index("text"))
+                yield batch.filter(pa.array([any(map(str.isalpha, text.as_py() or "")) for text in texts], pa.bool_()))
+                continue
             rows = pa.record_batch([pa.nulls(len(batch)), batch.column(batch.schema.names.index("text"))], ["doc_id", "text"])
             for found in detector(iter([rows])):
                 yield batch.filter(pc.not_equal(found.column(1), UNKNOWN))

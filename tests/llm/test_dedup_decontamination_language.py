@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from strata.llm.decontamination import contaminated
 from strata.llm.exact_dedup import CuckooIndex, exact_duplicates
-from strata.llm.language_mixture import detect_languages, fit_languages, run_document_languages
+from strata.llm.language_mixture import detect_languages, fit_languages, keep_known_languages, run_document_languages
 from strata.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, window string, digest string"
@@ -98,3 +98,9 @@ def test_languages_of_odd_rows(spark):
     nothing = fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in detect_languages(docs, nothing).collect()} == {"und"}
     assert detect_languages(docs.limit(0), model).count() == 0
+
+
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "", None), (5, "日本", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in keep_known_languages(docs, fit_languages(docs)).collect()] == [1, 5]
