@@ -1,13 +1,15 @@
 """Toxicity from a bidirectional gated recurrent network with attention pooling.
 
 Each word enters as learned vectors of the word and of its first six bytes, which inflected and
-compound words share, if the labelled texts hold them often enough, and as its counts of characters. Windows of twelve words that overlap by half are read in both directions;
+compound words share, if the labelled texts hold them often enough, and as its counts of characters.
+Characters are counted only for the windows at hand, so that memory doesn't follow the texts. Windows of twelve words that overlap by half are read in both directions;
 attention weighs their states into one probability. A text is as toxic as its worst window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.llm.adam import Adam, sigmoid
 from strata.llm.language_mixture import LETTERS
 from strata.llm.samples import held_out, labelled_sample
-from strata.llm.words import BASE, mix, slices, utf8, word_hashes
+from strata.llm.words import BASE, mix, slices, utf8, word_begins, word_hashes
 from strata.sources.tables import read_table
 
 WINDOW, STEP, OWN, CHARACTERS, STATES = 12, 6, 4, 32, 6
@@ -30,26 +32,35 @@ PASSES, BATCH, RATE, DECAY = 12, 64, 0.01, 1e-3
 Network = dict[str, np.ndarray]
 
 
-def word_inputs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes (word, beginning) and character counts of each run of letters, and each text's first word."""
+class Words(NamedTuple):
+    """The runs of letters of some texts: two hashes (word, beginning) each, their places, and each text's first."""
+
+    letters: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    firsts: np.ndarray
+
+    def characters(self, which: np.ndarray) -> np.ndarray:
+        """Character counts of the words ``which``; only they take memory, not all words."""
+        lengths = self.lengths[which]
+        word = np.repeat(np.arange(len(which)), lengths)
+        at = np.arange(len(word)) + np.repeat(self.starts[which] - np.cumsum(lengths) + lengths, lengths)
+        counts = np.bincount(word * CHARACTERS + self.letters[at] % CHARACTERS, minlength=len(which) * CHARACTERS)
+        return counts.reshape(-1, CHARACTERS).astype(np.float32)
+
+
+def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     letters = LETTERS[data]
-    hashes, firsts = word_hashes(letters, offsets)
-    if not len(hashes):
-        return np.zeros((0, 2), np.uint64), np.zeros((0, CHARACTERS), np.float32), firsts
     inside = letters != 32
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edges] = inside[edges]
-    word = np.cumsum(begins)[inside] - 1
-    counts = np.bincount(word * CHARACTERS + letters[inside] % CHARACTERS, minlength=len(hashes) * CHARACTERS)
-    starts, beginnings, on = np.flatnonzero(begins), np.full(len(hashes), 1, np.uint64), np.ones(len(hashes), bool)
-    ends = np.repeat(offsets[1:], np.diff(firsts))
+    hashes, firsts = word_hashes(letters, offsets)
+    starts = word_begins(letters, offsets, inside)
+    lengths = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else starts
+    beginnings = np.full(len(hashes), 1, np.uint64)
     for k in range(BEGINNING):
-        at = np.minimum(starts + k, len(data) - 1)
-        on &= (starts + k < ends) & inside[at]
-        beginnings = beginnings * BASE + np.where(on, letters[at], 0).astype(np.uint64)
-    return np.stack([hashes, mix(beginnings)], 1), counts.reshape(-1, CHARACTERS).astype(np.float32), firsts
+        letter = np.where(k < lengths, letters[np.minimum(starts + k, len(data) - 1)], 0) if len(starts) else starts
+        beginnings = beginnings * BASE + letter.astype(np.uint64)
+    return Words(letters, np.stack([hashes, mix(beginnings)], 1), starts, lengths, firsts)
 
 
 def window_starts(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +151,8 @@ def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, Networ
     the most such words is learned from, and of clean texts also two others.
     """
     rng, toxic = np.random.default_rng(3), np.array(labels, bool)
-    data, offsets = utf8(pa.array(texts, pa.large_string()))
-    hashes, characters, firsts = word_inputs(data, offsets)
+    words = read_words(*utf8(pa.array(texts, pa.large_string())))
+    hashes, firsts = words.hashes, words.firsts
     held, text_of = hashes.ravel(), np.repeat(np.arange(len(texts)), 2 * np.diff(firsts))
     order = np.lexsort((text_of, held))
     held, text_of = held[order], text_of[order]
@@ -174,11 +185,14 @@ def fit_network(texts: list[str], labels: list[int]) -> tuple[np.ndarray, Networ
     others = order[~first & ~toxic[text[order]]]
     chosen = np.concatenate([order[first], rng.permutation(others)[: 2 * len(texts)]])
     steps = Adam(network, RATE)
+    read, place = np.unique(at[chosen], return_inverse=True)
+    own, characters, place = own[read], words.characters(read), place.reshape(-1, WINDOW)
+    there, wanted = there[chosen], toxic[text[chosen]].astype(np.float32)
     for _ in range(PASSES):
-        mixed = rng.permutation(chosen)
+        mixed = rng.permutation(len(chosen))
         for k in range(0, len(mixed), BATCH):
             some = mixed[k : k + BATCH]
-            found = _gradients(network, own[at[some]], characters[at[some]], there[some], toxic[text[some]].astype(np.float32))
+            found = _gradients(network, own[place[some]], characters[place[some]], there[some], wanted[some])
             found["own"][0] = 0
             steps.step({name: value + DECAY * network[name] for name, value in found.items()})
     return known, network
@@ -195,13 +209,14 @@ def own_words(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def text_scores(model: tuple[np.ndarray, Network], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The highest window score of each text; 0 for a text without letters."""
     known, network = model
-    hashes, characters, firsts = word_inputs(data, offsets)
-    x = _inputs(network, own_words(known, hashes), characters)
-    starts, text = window_starts(firsts)
+    words = read_words(data, offsets)
+    starts, text = window_starts(words.firsts)
     worst = np.zeros(len(offsets) - 1)
     for k in range(0, len(starts), 4096):
-        at, there = _places(starts[k : k + 4096], firsts[text[k : k + 4096] + 1])
-        np.maximum.at(worst, text[k : k + 4096], window_scores(network, x[at], there))
+        at, there = _places(starts[k : k + 4096], words.firsts[text[k : k + 4096] + 1])
+        read = np.arange(at.min(), at.max() + 1)
+        x = _inputs(network, own_words(known, words.hashes[read]), words.characters(read))
+        np.maximum.at(worst, text[k : k + 4096], window_scores(network, x[at - read[0]], there))
     return worst
 
 

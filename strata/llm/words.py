@@ -22,6 +22,8 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 ORDER = np.uint64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)[LOWER]
 BYTE_VALUES[SPACES] = 0
+#: Words are hashed in blocks of 2 to the power of this many bytes.
+BLOCK = 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,21 +63,36 @@ def slices(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word in order, and for each text the index of its first word, plus the end."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = SPACES[data]
-    begins = ~space
-    begins[1:] &= space[:-1]
+def word_begins(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Where the runs of marked bytes begin; a run never goes on into the next text."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
-    begins[edges] = ~space[edges]
-    starts = np.flatnonzero(begins)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    bits = max(20, int(len(data)).bit_length())
-    sums = np.add.reduceat(BYTE_VALUES[data] * _powers(int(BASE), bits)[: len(data)], starts)
-    return mix(sums * _powers(int(INVERSE), bits)[starts]), np.searchsorted(starts, offsets)
+    begins[edges] = inside[edges]
+    return np.flatnonzero(begins)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word in order, and for each text the index of its first word, plus the end.
+
+    The bytes are summed up block by block, so that a text of any length needs little memory besides
+    its words.
+    """
+    starts = word_begins(data, offsets, ~SPACES[data])
+    sums = np.zeros(len(starts), np.uint64)
+    powers, inverses = _powers(int(BASE), BLOCK), _powers(int(INVERSE), BLOCK)
+    for at in range(0, len(data) if len(starts) else 0, 1 << BLOCK):
+        first = max(0, int(np.searchsorted(starts, at, "right")) - 1)
+        last = int(np.searchsorted(starts, at + (1 << BLOCK)))
+        if first == last:
+            continue
+        cuts = np.maximum(starts[first:last] - at, 0)
+        part = BYTE_VALUES[data[at : at + (1 << BLOCK)]]
+        part = np.add.reduceat(part * powers[: len(part)], cuts) * inverses[cuts]
+        if starts[first] < at:
+            part[:1] *= np.uint64(pow(int(BASE), at - int(starts[first]), 2**64))
+        sums[first:last] += part
+    return mix(sums), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
