@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.lookup import small
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component_id`` (smallest reachable node) for every node of ``links`` (columns ``a, b``).
 
     Every round gives each node the smallest label among its neighbours and then the label of that
-    label, so long chains halve. Rounds are checkpointed to the shared folder. Without links the
-    result is empty.
+    label, so long chains halve. Only labels that still move are looked up, so that the nodes of a
+    large component don't meet at its one label. Rounds are checkpointed to the shared folder. Without
+    links the result is empty.
     """
     ends = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
     labels = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
@@ -20,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         known = labels.select(F.col("node").alias("b"), F.col("component_id").alias("near"))
         near = ends.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
         stepped = labels.join(near, "node").select("node", "component_id", F.least("component_id", "near").alias("next"))
-        target = stepped.select(F.col("node").alias("next"), F.col("next").alias("beyond"))
-        moved = stepped.join(target, "next", "left").select(
+        beyond = stepped.select(F.col("node").alias("next"), F.col("next").alias("beyond")).where("beyond < next")
+        beyond = small(beyond.join(stepped.select("next").distinct(), "next", "left_semi"))
+        moved = stepped.join(beyond, "next", "left").select(
             "node", F.least("next", "beyond").alias("component_id"), (F.least("next", "beyond") < F.col("component_id")).alias("changed")
         )
         moved = moved.checkpoint()

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.lookup import with_ids
+from strata.llm.lookup import with_ids, with_own_ids
 from strata.sources.tables import read_table
 
 WINDOW = 6
@@ -26,6 +26,8 @@ LEAST_SHARE = 0.6
 PART_WORDS, PART_SHARE = 13, 0.45
 #: Plain words that a template window of an item needs, so that rows of figures or names propose nothing.
 LEAST_PLAIN = 3
+#: Words that an item needs before a document is removed for it.
+TELLING_WORDS = 8
 #: Item windows that may be sent to every executor, at 16 bytes each.
 BROADCAST_WINDOWS = 500_000
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -153,7 +155,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
 
     start = F.array_min(F.transform("runs", lambda r: F.struct(r["first"], r["offset"].alias("offset"))))["offset"]
-    aligned = pairs.select("doc_id", "item_id", start.alias("first_word"), F.transform(F.transform("item_words", nearest), compared).alias("aligned"))
+    # Text that begins with white space has an empty first word, and an item may begin before its document.
+    first_word = F.greatest(start - (F.get("held_words", F.lit(0)) == "").cast("int"), F.lit(0))
+    aligned = pairs.select("doc_id", "item_id", first_word.alias("first_word"), F.transform(F.transform("item_words", nearest), compared).alias("aligned"))
     inner = F.filter("aligned", lambda w: w["inside"] & w["alike"] & w["slot"])
     slotted = aligned.withColumn("slots", F.array_distinct(F.transform(inner, lambda w: F.struct(w["item"].alias("item"), w["held"].alias("held")))))
 
@@ -175,6 +179,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return measured.where(enough).drop("n").distinct()
 
 
+def without_items(docs: DataFrame, benchmark: DataFrame, least_words: int = TELLING_WORDS) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and any other columns) that hold no benchmark item.
+
+    Items of fewer than ``least_words`` words remove nothing: such phrases occur in ordinary texts.
+    Rows that share an id or have none are judged each by its own text.
+    """
+    telling = benchmark.where(F.size(F.filter(words(F.col("text").cast("string")), lambda w: w != "")) >= least_words)
+    rows = with_own_ids(docs)
+    return with_ids(rows, contaminated(rows, telling).select("doc_id"), "left_anti").select("row.*")
+
+
 def run_contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of benchmark items in all documents."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -134,14 +134,15 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     those are digests compared and repeated rows removed.
     """
     judged = exact_duplicates(docs).select("doc_id", "kept", "text_sha256").checkpoint()
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.struct("*").alias("row"))
     shared = judged.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
     dropped = judged.where("not kept and doc_id is not null").select("doc_id")
-    single = with_ids(with_ids(docs.where("doc_id is not null"), shared, "left_anti"), dropped, "left_anti")
+    single = with_ids(with_ids(rows.where("doc_id is not null"), shared, "left_anti"), dropped, "left_anti")
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase), 256)
-    several = with_ids(docs.where("doc_id is not null"), shared).union(docs.where("doc_id is null")).withColumn("text_sha256", digest)
+    several = with_ids(rows.where("doc_id is not null"), shared).union(rows.where("doc_id is null")).withColumn("text_sha256", digest)
     stays = judged.where("kept").select("text_sha256", F.col("doc_id").alias("keep_id"))
-    several = several.join(stays, "text_sha256").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return single.union(several.dropDuplicates(["text_sha256"]).select(docs.columns))
+    several = several.join(stays, "text_sha256").where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).dropDuplicates(["text_sha256"])
+    return single.select("row.*").union(several.select("row.*"))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

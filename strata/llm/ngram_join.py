@@ -9,9 +9,12 @@ more. The steps:
 3. Each shingle set becomes a point: its shingles are hashed into 256 groups and counted. The sum
    of the smaller counts of two points bounds their overlap from above, so most pairs are refuted
    without their sets. The rest are verified on the sets themselves.
-4. Every class is first compared with the smallest of each of its buckets. That joins large groups
-   of copies with linear work. What is still apart within a bucket is then searched with an R-tree
-   over the points, whose boxes keep the largest count of each group.
+4. Every class is first compared with one centre, a member of its fullest bucket. Classes that are
+   still apart from others in their buckets are offered another centre, a few times over. That joins
+   large groups of copies with one pair for each class and round.
+5. What is then still apart within a bucket is searched with an R-tree over the points, whose boxes
+   keep the largest count of each group. Of the bucket's largest component, only as many copies are
+   made as its other members need.
 """
 
 from __future__ import annotations
@@ -25,17 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.lookup import with_ids
+from strata.llm.lookup import deal_crowded, with_ids, with_own_ids
 from strata.llm.words import BASE, ORDER, mix, shingle_sets
 from strata.sources.tables import read_table
 
-BANDS, ROWS, GROUPS, PAGE, FANOUT = 40, 3, 256, 1000, 16
+BANDS, ROWS, GROUPS, PAGE, FANOUT, CENTRES = 40, 3, 256, 1000, 16, 3
 MULTIPLIERS = np.random.default_rng(5).integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
 def bands(shingles: np.ndarray) -> np.ndarray:
     """The bucket keys of a set: one for each band, from the minima of its hash functions."""
-    low = ((shingles >> np.uint64(32)).astype(np.uint32)[:, None] * MULTIPLIERS).min(0).astype(np.uint64)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    low = np.min([(high[k : k + 4096] * MULTIPLIERS).min(0) for k in range(0, len(high), 4096)], 0).astype(np.uint64)
     key = np.arange(BANDS, dtype=np.uint64) * BASE
     for column in low.reshape(BANDS, ROWS).T:
         key = mix(key * ORDER + column)
@@ -140,15 +144,58 @@ def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with(pairs: DataFrame, points: DataFrame, column: str) -> DataFrame:
-    left = points.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
-    right = points.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    """``a, b, of_a, of_b``: pairs of classes with a column of each; ``pairs`` are stored."""
+    pairs, left = deal_crowded(pairs, "a", points.select(F.col("node").alias("a"), F.col(column).alias("of_a")))
+    pairs, right = deal_crowded(pairs, "b", points.select(F.col("node").alias("b"), F.col(column).alias("of_b")))
+    return pairs.join(left, ["a", "a_part"]).join(right, ["b", "b_part"]).select("a", "b", "of_a", "of_b")
 
 
 def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets really reach the threshold."""
+    """The pairs whose shingle sets really reach the threshold, after the points have refuted most others."""
+    near = _with(pairs.checkpoint(), points, "point").mapInArrow(_bound, "a long, b long").checkpoint()
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return _with(pairs, points, "shingles").where(7 * shared >= 3 * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return _with(near, points, "shingles").where(7 * shared >= 3 * (F.size("of_a") + F.size("of_b"))).select("a", "b").checkpoint()
+
+
+def _apart(placed: DataFrame) -> DataFrame:
+    """The rows (``band, node, component_id``) of buckets that hold more than one component."""
+    ends = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    return placed.join(ends.where("low < high").select("band"), "band", "left_semi").checkpoint()
+
+
+def _one_centre_each(apart: DataFrame, attempt: int) -> DataFrame:
+    """``a, b``: for every class, the centre of its fullest bucket whose centre is in another component.
+
+    A bucket's centre is its member with the smallest hash; every attempt hashes anew.
+    """
+    chosen = F.min_by(F.struct("node", "component_id"), F.xxhash64("node", F.lit(attempt)))
+    centres = apart.groupBy("band").agg(chosen.alias("centre"), F.count("*").alias("members"))
+    offers = apart.join(centres, "band").where(F.col("component_id") != F.col("centre.component_id"))
+    return offers.groupBy(F.col("node").alias("b")).agg(F.max_by("centre.node", F.struct("members", "centre.node")).alias("a")).select("a", "b")
+
+
+def _tiles(apart: DataFrame) -> DataFrame:
+    """Rows of each bucket dealt to tiles in which all members of different components meet.
+
+    Members outside the bucket's largest component are the others. Both sides are cut into pages;
+    each page of others meets every page of either side. The pages of the largest component have
+    negative numbers and never meet each other, so a bucket with few others makes few copies.
+    """
+    sizes = apart.groupBy("band", "component_id").agg(F.count("*").alias("rows"))
+    mains = sizes.groupBy("band").agg(F.max_by("component_id", F.struct("rows", "component_id")).alias("main"), F.max("rows").alias("inside"), F.sum("rows").alias("rows"))
+    mains = mains.select("band", "main", F.ceil(F.col("inside") / PAGE).alias("pages"), F.ceil((F.col("rows") - F.col("inside")) / PAGE).alias("others"))
+    key, inside = F.xxhash64("node"), F.col("component_id") == F.col("main")
+    page = F.when(inside, -1 - F.pmod(key, "pages")).otherwise(F.pmod(key, "others"))
+    met = F.when(inside, F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).otherwise(F.sequence(-F.col("pages"), F.col("others") - 1))
+    dealt = apart.join(mains, "band").withColumn("page", page).withColumn("other", F.explode(met))
+    return dealt.select("band", F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"), "node", "component_id", "page")
+
+
+def _tree_search(apart: DataFrame, points: DataFrame) -> DataFrame:
+    """Every pair of classes in different components of a bucket that their points don't refute."""
+    tiles = _tiles(apart).join(points.select("node", "point"), "node").select("band", "low", "high", "node", "component_id", "page", "point")
+    tiles = tiles.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return tiles.mapInArrow(_search, "a long, b long").distinct()
 
 
 def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
@@ -165,31 +212,19 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
     keys = classes.select("node", F.explode("bands").alias("band"))
-    crowded = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
-    shared = keys.join(crowded, "band").checkpoint()
-
-    points = with_ids(texts, shared.select(F.col("node").alias("doc_id")))
+    crowded = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    apart = keys.join(crowded, "band", "left_semi").withColumn("component_id", F.col("node")).checkpoint()
+    points = with_ids(texts, apart.select(F.col("node").alias("doc_id")))
     points = points.mapInArrow(_points, "node long, point binary, shingles array<long>").checkpoint()
 
-    stars = shared.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    near = _with(stars, points, "point").mapInArrow(_bound, "a long, b long")
-    links = _verified(near, points).checkpoint()
-    parts = connected_components(links)
-
-    placed = shared.join(parts, "node", "left").withColumn("component_id", F.coalesce("component_id", "node"))
-    apart = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    pages = F.ceil(F.col("members") / PAGE).cast("int")
-    spread = (
-        placed.join(apart.select("band"), "band", "left_semi")
-        .withColumn("page", F.pmod(F.xxhash64("node"), pages).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), pages - 1)))
-        .select("band", F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"), "node", "component_id", "page")
-        .join(points.select("node", "point"), "node")
-        .select("band", "low", "high", "node", "component_id", "page", "point")
-    )
-    tiles = spread.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    found = tiles.mapInArrow(_search, "a long, b long").distinct()
-    groups = connected_components(links.union(_verified(found, points)))
+    links, attempt = apart.selectExpr("node a", "node b").where("false"), 0
+    groups = links.toDF("node", "component_id")
+    while attempt <= CENTRES and not apart.isEmpty():
+        pairs = _one_centre_each(apart, attempt) if attempt < CENTRES else _tree_search(apart, points)
+        links, attempt = links.union(_verified(pairs, points)), attempt + 1
+        groups = connected_components(links)
+        placed = apart.drop("component_id").join(groups, "node", "left")
+        apart = _apart(placed.select("band", "node", F.coalesce("component_id", "node").alias("component_id"))) if attempt <= CENTRES else apart
 
     of_class = classes.select("digest", "node").join(groups, "node", "left")
     of_class = of_class.select("digest", F.coalesce("component_id", "node").alias("component_id"))
@@ -199,6 +234,15 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and any other columns), one of each group of near duplicates.
+
+    The smallest id of a group stays. Rows that share an id or have none are judged each by its own text.
+    """
+    rows = with_own_ids(docs)
+    return with_ids(rows, ngram_jaccard_groups(rows).where("doc_id <> component_id").select("doc_id"), "left_anti").select("row.*")
+
+
 def run_ngram_jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return ngram_jaccard_groups(read_table(spark, tables_dir, "documents"))

@@ -8,7 +8,7 @@ import string
 
 import numpy as np
 
-from strata.llm.ngram_join import GROUPS, ngram_jaccard_groups, tree_pairs
+from strata.llm.ngram_join import GROUPS, PAGE, _tiles, ngram_jaccard_groups, tree_pairs
 
 SCHEMA = "doc_id long, text string, band string, node long, digest string"
 
@@ -72,3 +72,13 @@ def test_tree_finds_every_pair_within_the_bound():
         if a < b
     }
     assert set(zip(*(x.tolist() for x in tree_pairs(points)), strict=True)) == expected
+
+
+def test_a_crowded_bucket_is_dealt_in_proportion_to_its_members(spark):
+    """One bucket of 20,000 linked classes and one outsider: few copies, and the outsider meets every member."""
+    rows = spark.range(20_001).selectExpr("7L band", "id node", "if(id = 20000, id, 0L) component_id")
+    tiles = _tiles(rows).checkpoint()
+    assert tiles.count() <= 20_001 + 20_000 // PAGE + 1
+    outsider = tiles.where("node = 20000").select("low", "high")
+    met = tiles.where("node <> 20000").join(outsider, ["low", "high"])
+    assert met.select("node").distinct().count() == 20_000
