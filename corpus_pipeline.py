@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.decontamination import contaminated
+from strata.llm.decontamination import without_items
 from strata.llm.exact_dedup import without_exact_duplicates
 from strata.llm.language_mixture import fit_languages, keep_known_languages
-from strata.llm.lookup import with_ids
-from strata.llm.ngram_join import ngram_jaccard_groups
+from strata.llm.ngram_join import without_near_duplicates
 from strata.llm.piece_transducer import default_model, encode_pieces
 from strata.sources.tables import fresh_dir, read_table
 
@@ -28,12 +27,12 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return with_ids(docs, ngram_jaccard_groups(docs).where("doc_id <> component_id").select("doc_id"), "left_anti")
+    return without_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return with_ids(docs, contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id"), "left_anti")
+    """Documents that hold no benchmark item long enough to be telling."""
+    return without_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
