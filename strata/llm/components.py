@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.lookup import small
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component_id`` (smallest reachable node) for every node of ``links`` (columns ``a, b``).
@@ -24,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = ends.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
         stepped = labels.join(near, "node").select("node", "component_id", F.least("component_id", "near").alias("next"))
         beyond = stepped.select(F.col("node").alias("next"), F.col("next").alias("beyond")).where("beyond < next")
-        beyond = small(beyond.join(stepped.select("next").distinct(), "next", "left_semi"))
+        beyond = beyond.join(stepped.select("next").distinct(), "next", "left_semi")
         moved = stepped.join(beyond, "next", "left").select(
             "node", F.least("next", "beyond").alias("component_id"), (F.least("next", "beyond") < F.col("component_id")).alias("changed")
         )

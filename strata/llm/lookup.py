@@ -1,4 +1,4 @@
-"""Joins by id: choosing large rows without moving them, and joining where one id has very many rows."""
+"""Choosing rows of large texts by a list of ids, and telling apart rows that share an id."""
 
 from __future__ import annotations
 
@@ -18,28 +18,6 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     return rows.join(F.broadcast(found) if found.count() <= BROADCAST_IDS else found, found.columns[0], how)
 
 
-def small(rows: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if there are at most ``BROADCAST_IDS`` of them."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
-
-
-def deal_crowded(rows: DataFrame, key: str, values: DataFrame, most: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """``rows`` and ``values`` (each key once), both with a column ``<key>_part``, to join on it and the key.
-
-    The value of a key with over ``most`` rows is copied once for each ``most`` of them, and every copy
-    meets its own part of the rows, so no task gets all rows of one key. ``rows`` are read several times.
-    """
-    name = f"{key}_part"
-    crowded = rows.groupBy(key).agg(F.ceil(F.count("*") / most).cast("int").alias("parts")).where("parts > 1").checkpoint()
-    if crowded.isEmpty():
-        return rows.withColumn(name, F.lit(0)), values.withColumn(name, F.lit(0))
-    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "parts").cast("int"))
-    dealt = rows.join(small(crowded), key, "left").withColumn(name, part).drop("parts").checkpoint()
-    copies = crowded.select(key, F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias(name))
-    return dealt, values.withColumn(name, F.lit(0)).union(values.join(copies, key).select(*values.columns, name))
-
-
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """``doc_id, text, row`` for every row of ``docs``: an id of its own, its text, and all its columns as a struct.
 

@@ -10,8 +10,8 @@ more. The steps:
    of the smaller counts of two points bounds their overlap from above, so most pairs are refuted
    without their sets. The rest are verified on the sets themselves.
 4. Every class is first compared with one centre, a member of its fullest bucket. Classes that are
-   still apart from others in their buckets are offered another centre, a few times over. That joins
-   large groups of copies with one pair for each class and round.
+   still apart from others in their buckets are then offered four more centres, and at last those of
+   all their buckets. That joins large groups of copies with few pairs for each class.
 5. What is then still apart within a bucket is searched with an R-tree over the points, whose boxes
    keep the largest count of each group. Of the bucket's largest component, only as many copies are
    made as its other members need.
@@ -28,11 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.lookup import deal_crowded, with_ids, with_own_ids
+from strata.llm.lookup import with_ids, with_own_ids
 from strata.llm.words import BASE, ORDER, mix, shingle_sets
 from strata.sources.tables import read_table
 
-BANDS, ROWS, GROUPS, PAGE, FANOUT, CENTRES = 40, 3, 256, 1000, 16, 3
+BANDS, ROWS, GROUPS, PAGE, FANOUT = 40, 3, 256, 1000, 16
+#: Centres that a class is offered in each attempt, as long as it is apart from others in its buckets.
+CENTRES = (1, 4, BANDS)
 MULTIPLIERS = np.random.default_rng(5).integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -140,14 +142,17 @@ def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.int32).reshape(-1, GROUPS) for k in (2, 3))
         keep = 7 * np.minimum(a, b).sum(1) >= 3 * (a.sum(1) + b.sum(1))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _with(pairs: DataFrame, points: DataFrame, column: str) -> DataFrame:
-    """``a, b, of_a, of_b``: pairs of classes with a column of each; ``pairs`` are stored."""
-    pairs, left = deal_crowded(pairs, "a", points.select(F.col("node").alias("a"), F.col(column).alias("of_a")))
-    pairs, right = deal_crowded(pairs, "b", points.select(F.col("node").alias("b"), F.col(column).alias("of_b")))
-    return pairs.join(left, ["a", "a_part"]).join(right, ["b", "b_part"]).select("a", "b", "of_a", "of_b")
+    """``a, b, of_a, of_b``: stored pairs of classes with a column of each.
+
+    Both sides of each join are shuffled as they are, so adaptive execution can split a crowded centre.
+    """
+    left = points.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
+    right = points.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
 
 
 def _verified(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -163,15 +168,17 @@ def _apart(placed: DataFrame) -> DataFrame:
     return placed.join(ends.where("low < high").select("band"), "band", "left_semi").checkpoint()
 
 
-def _one_centre_each(apart: DataFrame, attempt: int) -> DataFrame:
-    """``a, b``: for every class, the centre of its fullest bucket whose centre is in another component.
+def _offers(apart: DataFrame, most: int) -> DataFrame:
+    """``a, b``: for every class, the centres of its fullest buckets, at most ``most``, that are in other components.
 
-    A bucket's centre is its member with the smallest hash; every attempt hashes anew.
+    A bucket's centre is its member with the smallest hash; every value of ``most`` hashes anew.
     """
-    chosen = F.min_by(F.struct("node", "component_id"), F.xxhash64("node", F.lit(attempt)))
+    chosen = F.min_by(F.struct("node", "component_id"), F.xxhash64("node", F.lit(most)))
     centres = apart.groupBy("band").agg(chosen.alias("centre"), F.count("*").alias("members"))
     offers = apart.join(centres, "band").where(F.col("component_id") != F.col("centre.component_id"))
-    return offers.groupBy(F.col("node").alias("b")).agg(F.max_by("centre.node", F.struct("members", "centre.node")).alias("a")).select("a", "b")
+    ranked = F.sort_array(F.collect_set(F.struct("members", "centre.node")), asc=False)
+    of_node = offers.groupBy(F.col("node").alias("b")).agg(F.slice(ranked, 1, most).alias("best"))
+    return of_node.select(F.explode("best.node").alias("a"), "b").distinct()
 
 
 def _tiles(apart: DataFrame) -> DataFrame:
@@ -217,14 +224,16 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
     points = with_ids(texts, apart.select(F.col("node").alias("doc_id")))
     points = points.mapInArrow(_points, "node long, point binary, shingles array<long>").checkpoint()
 
-    links, attempt = apart.selectExpr("node a", "node b").where("false"), 0
+    links = apart.selectExpr("node a", "node b").where("false")
     groups = links.toDF("node", "component_id")
-    while attempt <= CENTRES and not apart.isEmpty():
-        pairs = _one_centre_each(apart, attempt) if attempt < CENTRES else _tree_search(apart, points)
-        links, attempt = links.union(_verified(pairs, points)), attempt + 1
+    for most in (*CENTRES, None):
+        if apart.isEmpty():
+            break
+        links = links.union(_verified(_offers(apart, most) if most else _tree_search(apart, points), points))
         groups = connected_components(links)
-        placed = apart.drop("component_id").join(groups, "node", "left")
-        apart = _apart(placed.select("band", "node", F.coalesce("component_id", "node").alias("component_id"))) if attempt <= CENTRES else apart
+        if most:
+            placed = apart.drop("component_id").join(groups, "node", "left")
+            apart = _apart(placed.select("band", "node", F.coalesce("component_id", "node").alias("component_id")))
 
     of_class = classes.select("digest", "node").join(groups, "node", "left")
     of_class = of_class.select("digest", F.coalesce("component_id", "node").alias("component_id"))
