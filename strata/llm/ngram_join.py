@@ -9,9 +9,9 @@ more. The steps:
 3. Each shingle set becomes a point: its shingles are hashed into 256 groups and counted. The sum
    of the smaller counts of two points bounds their overlap from above, so most pairs are refuted
    without their sets. The rest are verified on the sets themselves.
-4. Every class is first compared with one centre, a member of its fullest bucket. Classes that are
-   still apart from others in their buckets are then offered four more centres, and at last those of
-   all their buckets. That joins large groups of copies with few pairs for each class.
+4. Every class is first compared with the centres of its four fullest buckets. Classes that are
+   still apart from others in their buckets are then offered the centres of all of them. That joins
+   large groups of copies with few pairs for each class.
 5. What is then still apart within a bucket is searched with an R-tree over the points, whose boxes
    keep the largest count of each group. Of the bucket's largest component, only as many copies are
    made as its other members need.
@@ -34,7 +34,7 @@ from strata.sources.tables import read_table
 
 BANDS, ROWS, GROUPS, PAGE, FANOUT = 40, 3, 256, 1000, 16
 #: Centres that a class is offered in each attempt, as long as it is apart from others in its buckets.
-CENTRES = (1, 4, BANDS)
+CENTRES = (4, BANDS)
 MULTIPLIERS = np.random.default_rng(5).integers(0, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
