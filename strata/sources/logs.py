@@ -61,14 +61,17 @@ class KeyedLog:
                     done.append((mark, path))
         return max(done) if done else None
 
-    def log(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """Every stored row up to ``upto`` that can still win: the newest snapshot plus later batches."""
+    def log(self, spark: SparkSession, upto: int | None = None, snapshot_upto: int | None = None) -> DataFrame | None:
+        """Every stored row up to ``upto`` that can still win: the newest snapshot plus later batches.
+
+        With ``snapshot_upto``, newer snapshots are ignored.
+        """
         if not Hdfs(spark).exists(self.batches):
             return None
         log = spark.read.parquet(self.batches)
         if upto is not None:
             log = log.where(F.col("batch") <= upto)
-        snapshot = self._latest_snapshot(spark, upto)
+        snapshot = self._latest_snapshot(spark, upto if snapshot_upto is None else snapshot_upto)
         if snapshot is not None:
             mark, folder = snapshot
             log = log.where(F.col("batch") > mark).unionByName(
@@ -80,7 +83,8 @@ class KeyedLog:
         return latest_per_key(log, self.keys, self.order + ["batch"])
 
     def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        winners = self._winners(self.log(spark, batch_id))
+        # A batch that is written again may hold other rows than its snapshot of before.
+        winners = self._winners(self.log(spark, batch_id, snapshot_upto=batch_id - 1))
         if DELETED in winners.columns:
             winners = winners.where(~F.coalesce(F.col(DELETED), F.lit(False)))
         winners.drop("batch").write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id:012d}")
