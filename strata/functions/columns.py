@@ -82,10 +82,22 @@ def normalise_label(value: str | Column) -> Column:
 
 
 def shortest_text(x: str | Column) -> Column:
-    """Shortest decimal text of a double with no exponent, e.g. 100000000 for 1e8 and 12.5 for 12.50."""
-    text = col(x).try_cast("decimal(38,10)").cast("string")
-    text = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", "")
+    """Shortest decimal text of a double with no exponent, e.g. 100000000 for 1e8 and 12.5 for 12.50.
+
+    The digits are those of the double's own text, with the point moved by its exponent. Null, NaN and
+    infinity give null.
+    """
+    text = col(x).cast("double").cast("string")
+    pattern = r"^(-?)(\d+)\.(\d+)(?:E(-?\d+))?$"
+    whole = F.regexp_extract(text, pattern, 2)
+    digits = F.concat(whole, F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
+    point = F.length(whole) + F.coalesce(F.regexp_extract(text, pattern, 4).try_cast("int"), F.lit(0))
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits))))
+    )
+    return F.when(col(x) == 0, F.lit("0")).when(text.rlike(pattern), F.concat(F.regexp_extract(text, pattern, 1), plain))
 
 
 def exact_rate(lost: Column, total: Column) -> Column:

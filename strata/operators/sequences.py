@@ -57,19 +57,23 @@ def neighbours(rows: DataFrame, key: str, order: Sequence[str], columns: Sequenc
     return joined.withColumn("_prev", prev).withColumn("_next", nxt).drop("_lp", "_ln", "_before", "_after")
 
 
-def running_count(rows: DataFrame, key: str, order: Sequence[str], counted: Column | None = None, name: str = "_count") -> DataFrame:
-    """Add ``name``: the number of counted rows up to and including each row in the key's sequence."""
-    weight = F.when(counted, 1).otherwise(0) if counted is not None else F.lit(1)
+def running_sum(rows: DataFrame, key: str, order: Sequence[str], weight: Column, name: str = "_sum") -> DataFrame:
+    """Add ``name``: the sum of a whole-numbered, possibly negative ``weight`` up to and including each row of the key."""
     within = _local(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.withColumn("_local", F.sum(weight).over(within))
+    weighed = rows.withColumn("_weight", weight)
     edge_keys = rows.groupBy(PART).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi")).select(
         F.explode(F.array("_lo", "_hi")).alias(key)
     ).distinct()
-    totals = local.join(F.broadcast(edge_keys), key, "left_semi").groupBy(key, PART).agg(F.max("_local").alias("_n"))
+    totals = weighed.join(F.broadcast(edge_keys), key, "left_semi").groupBy(key, PART).agg(F.sum("_weight").alias("_n"))
     before = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(F.broadcast(offsets), [key, PART], "left")
-    return joined.withColumn(name, F.col("_local") + F.coalesce("_offset", F.lit(0))).drop("_local", "_offset")
+    joined = weighed.withColumn("_local", F.sum("_weight").over(within)).join(F.broadcast(offsets), [key, PART], "left")
+    return joined.withColumn(name, F.col("_local") + F.coalesce("_offset", F.lit(0))).drop("_local", "_offset", "_weight")
+
+
+def running_count(rows: DataFrame, key: str, order: Sequence[str], counted: Column | None = None, name: str = "_count") -> DataFrame:
+    """Add ``name``: the number of counted rows up to and including each row in the key's sequence."""
+    return running_sum(rows, key, order, F.when(counted, 1).otherwise(0) if counted is not None else F.lit(1), name)
 
 
 def streaks(

@@ -13,15 +13,16 @@ Cut-offs are compared on the raw timestamps so they reach the Parquet scan as pu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import day, days_before, instant, utc_date
 from strata.operators import sequences
-from strata.sources.tables import read_table
+from strata.sources.tables import TableStore, read_table, shared_dir
 
 # Report time of the query jobs when none is given.
 AS_OF = "2026-12-31T12:00:00+00:00"
@@ -367,3 +368,97 @@ def usage_by_pipeline_name(usage: DataFrame, pipeline_names: DataFrame) -> DataF
 
 def run_usage_by_pipeline_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage_by_pipeline_name(read_table(spark, tables_dir, "usage_records"), read_table(spark, tables_dir, "pipeline_names"))
+
+
+def overlapping_job_runs(run_summary: DataFrame, job_names: DataFrame) -> DataFrame:
+    """Jobs with runs that started while another was going, how many did, and how many went on at once.
+
+    A run goes on from its start up to, but not including, its end. Starts and ends are swept in order of
+    time, ends first, with a running count of open runs. The sweep is split by range, so a job with a
+    large share of all runs uses many tasks. A run of no length is never open, but may start within
+    another.
+    """
+    lasting = (F.col("end_time") > F.col("start_time")).cast("int")
+    starts = run_summary.select("job_id", F.col("start_time").alias("at"), F.lit(1).alias("starts"), "run_id", lasting.alias("change"))
+    ends = run_summary.where(lasting == 1).select("job_id", F.col("end_time").alias("at"), F.lit(0).alias("starts"), "run_id", F.lit(-1).alias("change"))
+    order = ["at", "starts", "run_id"]
+    swept = sequences.running_sum(sequences.ranged(starts.union(ends), "job_id", order), "job_id", order, F.col("change"), "open")
+    per_job = swept.groupBy("job_id").agg(
+        F.sum("starts").alias("runs"),
+        F.count_if((F.col("starts") == 1) & (F.col("open") > F.col("change"))).alias("overlapping_runs"),
+        F.max("open").alias("peak_runs"),
+    )
+    names = current_names(job_names, "job_id").select("job_id", "name")
+    return per_job.where("overlapping_runs > 0").join(names, "job_id", "left").select("job_id", "name", "runs", "overlapping_runs", "peak_runs")
+
+
+def job_usage_by_outcome(usage: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Each job's usage by the final state of the runs that it went into.
+
+    The usage of a date is split over the job's runs of that date in proportion to their time. Runs
+    without a final state are ``UNFINISHED``; usage of dates without run time is ``NO_RUN``. Repeated
+    records and slices count once. A job's rows add up to its usage.
+    """
+    records = usage.where(F.col("usage_metadata.job_id").isNotNull()).dropDuplicates(["record_id"])
+    billed = records.groupBy(F.col("usage_metadata.job_id").alias("job_id"), F.col("usage_date").alias("date")).agg(F.sum("usage_quantity").alias("quantity"))
+    length = F.greatest(F.unix_micros("period_end_time") - F.unix_micros("period_start_time"), F.lit(0))
+    by_run = job_runs.repartition("run_id")
+    slices = by_run.dropDuplicates(["run_id", "period_start_time"]).groupBy("run_id", utc_date("period_start_time").alias("date")).agg(F.sum(length).alias("time"))
+    states = by_run.groupBy("run_id").agg(F.min("job_id").alias("job_id"), F.coalesce(final_state(), F.lit("UNFINISHED")).alias("outcome"))
+    of_date = Window.partitionBy("job_id", "date")
+    timed = slices.where("time > 0").join(states, "run_id").withColumn("share", F.col("time") / F.sum("time").over(of_date))
+    split = billed.join(timed, ["job_id", "date"], "left")
+    return split.groupBy("job_id", F.coalesce("outcome", F.lit("NO_RUN")).alias("outcome")).agg(
+        F.count_distinct("run_id").alias("runs"), F.sum(F.col("quantity").cast("double") * F.coalesce("share", F.lit(1.0))).alias("usage")
+    )
+
+
+def monitoring_reports(
+    tables: Callable[[str], DataFrame],
+    name: str = "Sales",
+    job_ids: Sequence[str] = WATCHED_JOB_IDS,
+    pipeline_ids: Sequence[str] = WATCHED_PIPELINE_IDS,
+    as_of: datetime | str | None = None,
+    days: int = TRAILING_DAYS,
+) -> DataFrame:
+    """``report, report_date, series, value``: the rows of the four reports for names that hold ``name``, by default as of now.
+
+    ``tables`` gives each log table by its name.
+    """
+    moment = datetime.fromisoformat(as_of.replace("Z", "+00:00")) if isinstance(as_of, str) else as_of or datetime.now(timezone.utc)
+    moment = moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment.astimezone(timezone.utc)
+    reports = {
+        "job_run_history": job_run_history(tables("job_runs"), tables("job_names"), f"%{name}%", moment, days),
+        "task_duration_trend": task_duration_trend(tables("task_runs"), tables("job_names"), f"%{name}%Orchestration%", moment, days),
+        "daily_usage": daily_usage(tables("usage_records"), job_ids, pipeline_ids, moment.date(), days).select("usage_date", F.lit(None).cast("string"), "total_usage"),
+        "dataflow_update_history": pipeline_update_history(tables("pipeline_updates"), tables("pipeline_names"), f"%{name}%", moment, days),
+    }
+    rows = [df.toDF("report_date", "series", "value").select(F.lit(r).alias("report"), "report_date", "series", F.col("value").cast("decimal(28,2)").alias("value")) for r, df in reports.items()]
+    return reduce(DataFrame.union, rows)
+
+
+def publish_monitoring_reports(spark: SparkSession, tables_dir: str, root: str, **options) -> DataFrame:
+    """Store the four reports as the dashboard's one table under ``root``, in place of the rows stored before."""
+    store = TableStore(spark, root)
+    return spark.read.parquet(store.publish(monitoring_reports(lambda name: read_table(spark, tables_dir, name), **options), "monitoring_reports"))
+
+
+def run_overlapping_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlapping_job_runs(collapse_job_runs(read_table(spark, tables_dir, "job_runs")), read_table(spark, tables_dir, "job_names"))
+
+
+def run_job_usage_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_usage_by_outcome(read_table(spark, tables_dir, "usage_records"), read_table(spark, tables_dir, "job_runs"))
+
+
+def run_inventory_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard of the inventory jobs, one of them and one pipeline watched for usage."""
+    return publish_monitoring_reports(
+        spark,
+        tables_dir,
+        f"{shared_dir(spark)}/dashboards/inventory",
+        name="Inventory",
+        job_ids=["900000000125348"],
+        pipeline_ids=["0a9b8c7d-6e5f-4a3b-8c2d-1e0f9a8b7c6d"],
+        as_of=AS_OF,
+    )

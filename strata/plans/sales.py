@@ -21,7 +21,7 @@ from strata.functions.columns import instant, normalise_label, to_money
 from strata.operators.dedup import latest_per_key
 from strata.operators.expectations import DROP, WARN, Expectation, apply_expectations, observed_counts
 from strata.sources.logs import KeyedLog
-from strata.sources.tables import TableStore, fresh_dir, read_table
+from strata.sources.tables import TableStore, fresh_dir, read_table, shared_dir
 
 ORDER_ROWS = (
     "order_id string, customer_id string, amount double, status string, order_date date, _source_file string, _ingested_at timestamp"
@@ -134,6 +134,38 @@ def customer_sales_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the summary ``before`` into ``after``: one row per customer added, removed or updated.
+
+    Values are those of ``after``, null for a removed customer; ``amount_change`` is the difference of
+    the totals, a missing one counting 0. Columns are compared exactly, null equal to null.
+    """
+    old = before.select("customer_id", F.struct(*SUMMARY_COLUMNS[1:]).alias("old"))
+    new = after.select("customer_id", F.struct(*SUMMARY_COLUMNS[1:]).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("updated")
+    zero = F.lit(0).cast("decimal(20,2)")
+    return old.join(new, "customer_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "customer_id",
+        change.alias("change"),
+        "new.*",
+        (F.coalesce("new.total_amount", zero) - F.coalesce("old.total_amount", zero)).cast("decimal(20,2)").alias("amount_change"),
+    )
+
+
+def summary_lineage(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per summary customer and delivered order file: the counted orders whose latest version came from it, and their sum.
+
+    ``customer_file`` is where the customer's own latest version came from. Orders are summed before the
+    join, so a customer with very many orders reaches it as one row for each file.
+    """
+    counted = orders.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull())
+    by_file = counted.groupBy("customer_id", F.col("_source_file").alias("order_file")).agg(
+        F.count("*").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("amount")
+    )
+    files = customers.select("customer_id", F.col("_source_file").alias("customer_file"))
+    return by_file.join(files, "customer_id").select("customer_id", "order_file", "customer_file", "orders", "amount")
+
+
 def completed_orders_of_refined_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Refined completed orders whose customer is a refined customer, each order once (a semi join)."""
     return orders.where(F.col("status") == COMPLETED).join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -148,11 +180,11 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _published(spark: SparkSession, df: DataFrame, name: str, counts=None) -> DataFrame:
     """Publish ``df``; with ``counts`` (a function run after the write) also publish its rule counts."""
-    store = TableStore(spark, fresh_dir(spark, "tables"))
-    store.publish(df, name)
+    store = TableStore(spark, f"{shared_dir(spark)}/tables")
+    version = store.publish(df, name)
     if counts is not None:
         store.publish(counts(), f"{name}_rule_counts")
-    return store.read(name)
+    return spark.read.parquet(version)
 
 
 def run_latest_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +246,16 @@ def run_merge_order_versions(spark: SparkSession, tables_dir: str, compact_every
     for run_id in range(len(stamps)):
         state.append(by_run.where(F.col("_run") == run_id).select(*ORDER_COLUMNS), run_id)
     return state.read(spark, ORDER_ROWS).select(*ORDER_COLUMNS)
+
+
+def run_customer_summary_changes(spark: SparkSession, tables_dir: str, since: datetime | str = "2026-12-24T00:00:00+00:00") -> DataFrame:
+    """Changes of the customer summary since a consumer's last sync."""
+    customers, orders = _raw(spark, tables_dir)
+    known = F.col("_ingested_at") <= instant(since)
+    before = customer_sales_summary(refine_customers(customers.where(known)), refine_orders(orders.where(known)))
+    return summary_changes(before, customer_sales_summary(refine_customers(customers), refine_orders(orders)))
+
+
+def run_summary_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers, orders = _raw(spark, tables_dir)
+    return summary_lineage(refine_customers(customers), refine_orders(orders))
