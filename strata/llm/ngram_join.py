@@ -72,7 +72,8 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32))
         sets = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)))
         counts = pa.array([group_counts(s).tobytes() for s in found], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), counts, sets], ["node", "point", "shingles"])
+        buckets = pa.array([bands(s).tobytes() if len(s) else b"" for s in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), counts, buckets, sets], ["node", "point", "buckets", "shingles"])
 
 
 def tree_pairs(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +133,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = b"".join(group.column("point").to_pylist())
         a, b = tree_pairs(np.frombuffer(data, np.int32).reshape(len(nodes), GROUPS))
         keep = (parts[a] != parts[b]) & (np.minimum(pages[a], pages[b]) == low) & (np.maximum(pages[a], pages[b]) == high)
-        a, b = nodes[a[keep]], nodes[b[keep]]
+        a, b = a[keep], b[keep]
+        # Two classes may share many buckets; the first of them reports the pair.
+        buckets = np.frombuffer(b"".join(group.column("buckets").to_pylist()), np.int64).reshape(len(nodes), BANDS)
+        here = buckets[a, (buckets[a] == buckets[b]).argmax(1)] == group.column("band")[0].as_py()
+        a, b = nodes[a[here]], nodes[b[here]]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
@@ -200,7 +205,8 @@ def _tiles(apart: DataFrame) -> DataFrame:
 
 def _tree_search(apart: DataFrame, points: DataFrame) -> DataFrame:
     """Every pair of classes in different components of a bucket that their points don't refute."""
-    tiles = _tiles(apart).join(points.select("node", "point"), "node").select("band", "low", "high", "node", "component_id", "page", "point")
+    tiles = _tiles(apart).join(points.select("node", "point", "buckets"), "node")
+    tiles = tiles.select("band", "low", "high", "node", "component_id", "page", "point", "buckets")
     tiles = tiles.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
     return tiles.mapInArrow(_search, "a long, b long").distinct()
 
@@ -222,7 +228,7 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
     crowded = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     apart = keys.join(crowded, "band", "left_semi").withColumn("component_id", F.col("node")).checkpoint()
     points = with_ids(texts, apart.select(F.col("node").alias("doc_id")))
-    points = points.mapInArrow(_points, "node long, point binary, shingles array<long>").checkpoint()
+    points = points.mapInArrow(_points, "node long, point binary, buckets binary, shingles array<long>").checkpoint()
 
     links = apart.selectExpr("node a", "node b").where("false")
     groups = links.toDF("node", "component_id")
