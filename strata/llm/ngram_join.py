@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.lookup import with_ids, with_own_ids
+from strata.llm.shuffles import freed_shuffles
 from strata.llm.words import BASE, ORDER, mix, shingle_sets
 from strata.sources.tables import read_table
 
@@ -211,16 +212,8 @@ def _tree_search(apart: DataFrame, points: DataFrame) -> DataFrame:
     return tiles.mapInArrow(_search, "a long, b long").distinct()
 
 
-def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the document itself included.
-    Documents with fewer than five words have one shingle, all their words. Null, empty and blank
-    texts have no shingle and link with nothing; rows without a ``doc_id`` are compared with
-    nothing and keep a null ``component_id``. Repeated ids keep one row for each text row.
-    Other columns of ``docs`` are ignored; an empty table gives an empty result.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _joined_classes(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketch of every text, the classes of equal shingle sets, and the component of each linked class."""
     sketches = texts.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>").checkpoint()
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
@@ -235,12 +228,29 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
     for most in (*CENTRES, None):
         if apart.isEmpty():
             break
-        links = links.union(_verified(_offers(apart, most) if most else _tree_search(apart, points), points))
+        found = _verified(_offers(apart, most) if most else _tree_search(apart, points), points)
+        if found.isEmpty():
+            continue
+        links = links.union(found)
         groups = connected_components(links)
         if most:
             placed = apart.drop("component_id").join(groups, "node", "left")
             apart = _apart(placed.select("band", "node", F.coalesce("component_id", "node").alias("component_id")))
+    return sketches, classes, groups
 
+
+def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, the document itself included.
+    Documents with fewer than five words have one shingle, all their words. Null, empty and blank
+    texts have no shingle and link with nothing; rows without a ``doc_id`` are compared with
+    nothing and keep a null ``component_id``. Repeated ids keep one row for each text row.
+    Other columns of ``docs`` are ignored; an empty table gives an empty result.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    with freed_shuffles(docs.sparkSession):
+        sketches, classes, groups = _joined_classes(texts)
     of_class = classes.select("digest", "node").join(groups, "node", "left")
     of_class = of_class.select("digest", F.coalesce("component_id", "node").alias("component_id"))
     labelled = sketches.withColumn("digest", F.when(F.col("n_shingles") > 0, F.col("digest")))
