@@ -69,6 +69,19 @@ def dependency_levels(tasks: DataFrame, max_rounds: int | None = None) -> DataFr
     )
 
 
+def with_dependents(tasks: DataFrame, edges: DataFrame) -> DataFrame:
+    """``job_id, task_key`` of ``tasks`` and of all tasks that depend on one of them, directly or not.
+
+    Each round follows the edges of the tasks found last, so cycles end too.
+    """
+    known = newest = tasks.select("job_id", "task_key").distinct().checkpoint()
+    while not newest.isEmpty():
+        behind = edges.join(newest.select("job_id", F.col("task_key").alias("dep")), ["job_id", "dep"], "left_semi")
+        newest = behind.select("job_id", "task_key").distinct().join(known, ["job_id", "task_key"], "left_anti").checkpoint()
+        known = known.unionByName(newest)
+    return known
+
+
 def job_plans(tasks: DataFrame, levels: DataFrame) -> DataFrame:
     """Per job: its tasks sorted by level with their in-job dependencies, and whether it has a cycle."""
     _, edges, _ = graph_edges(tasks)

@@ -1,7 +1,8 @@
 """Graph, approximate and anomaly jobs over the task, usage and order tables.
 
 - Task graphs: the depth of every task in its job's latest dependency graph (cycles and what
-  depends on them get no depth), and per job run the longest chain of task execution times.
+  depends on them get no depth), per job run the longest chain of task execution times, and per
+  failed run the tasks to repeat, in order.
 - Approximate statistics that stay cheap at any size: distinct ordering customers per day,
   duration quantiles per task, amount quartiles per status, and customers holding a large share of
   all orders (the keys that would skew a join on ``customer_id``).
@@ -30,6 +31,28 @@ def task_critical_path(task_runs: DataFrame, job_tasks: DataFrame) -> DataFrame:
     return graph.critical_paths(monitoring.collapse_task_runs(task_runs), plans)
 
 
+def repair_run_plan(job_runs: DataFrame, task_runs: DataFrame, job_tasks: DataFrame) -> DataFrame:
+    """For each failed or timed-out job run, the tasks to repeat and the step at which each can start.
+
+    A task is repeated if its last attempt in the run didn't succeed, or if it depends on one that is
+    repeated. Tasks of the same step can run side by side; those on a cycle or behind one have no step.
+    Tasks that ran but are no longer in the job's graph have no dependencies.
+    """
+    runs = monitoring.collapse_job_runs(job_runs).where(F.col("result_state").isin(*monitoring.FAILED_STATES))
+    runs = runs.select(F.col("run_id").alias("job_run_id"), "job_id").checkpoint()
+    attempts = monitoring.collapse_task_runs(task_runs).join(runs, "job_run_id", "left_semi")
+    last = attempts.groupBy("job_run_id", "task_key").agg(F.max(F.struct("start_time", "run_id", "result_state"))["result_state"].alias("last_state"))
+    planned = runs.join(graph.latest_task_graph(job_tasks), "job_id").select("job_run_id", "task_key", "depends_on_keys")
+    # The graph operators tell graphs apart by job_id; here every run has its own.
+    tasks = planned.join(last, ["job_run_id", "task_key"], "full").withColumnRenamed("job_run_id", "job_id").checkpoint()
+    _, edges, _ = graph.graph_edges(tasks)
+    undone = tasks.where(~F.col("last_state").eqNullSafe(F.lit("SUCCEEDED")))
+    repeated = tasks.join(graph.with_dependents(undone, edges.checkpoint()), ["job_id", "task_key"], "left_semi").checkpoint()
+    steps = graph.dependency_levels(repeated).select(F.col("job_id").alias("job_run_id"), "task_key", (F.col("level") + 1).alias("step"))
+    states = repeated.select(F.col("job_id").alias("job_run_id"), "task_key", "last_state")
+    return states.join(steps, ["job_run_id", "task_key"]).join(runs, "job_run_id").select("job_run_id", "task_key", "job_id", "last_state", "step")
+
+
 def approx_daily_active_customers(raw_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordering customers per order date (HyperLogLog++, about 1% relative error)."""
     return stats.approx_distinct_per_group(raw_orders, "order_date", "customer_id", rsd).withColumnRenamed(
@@ -110,3 +133,7 @@ def run_task_duration_anomalies(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_daily_usage_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_usage_forecast(read_table(spark, tables_dir, "usage_records"))
+
+
+def run_repair_run_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair_run_plan(*(read_table(spark, tables_dir, name) for name in ("job_runs", "task_runs", "job_tasks")))

@@ -81,12 +81,15 @@ def quarantine_rates(pairs: Sequence[tuple[str, DataFrame, DataFrame]], threshol
 def reconcile_totals(
     summary: DataFrame, customers: DataFrame, orders: DataFrame, tolerance: Decimal = TOTALS_TOLERANCE
 ) -> DataFrame:
-    """One row: the summary's grand total against the completed refined orders of refined customers."""
-    silver = sales.completed_orders_of_refined_customers(customers, orders)
+    """One row: the summary's grand total against the completed refined orders of refined customers.
+
+    Orders are summed per customer first, so a customer with very many orders meets the join as one row.
+    """
+    silver = sales.completed_orders_per_customer(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
     tagged = summary.select(
-        F.col("total_amount").cast("decimal(20,2)").alias("_gold"), F.lit(None).cast("decimal(10,2)").alias("_silver")
+        F.col("total_amount").cast("decimal(20,2)").alias("_gold"), F.lit(None).cast("decimal(20,2)").alias("_silver")
     ).unionByName(
-        silver.select(F.lit(None).cast("decimal(20,2)").alias("_gold"), F.col("amount").cast("decimal(10,2)").alias("_silver"))
+        silver.select(F.lit(None).cast("decimal(20,2)").alias("_gold"), F.col("total_amount").cast("decimal(20,2)").alias("_silver"))
     )
     totals = tagged.agg(
         F.coalesce(F.sum("_gold"), F.lit(0).cast("decimal(30,2)")).cast("decimal(30,2)").alias("gold_total"),

@@ -13,7 +13,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date
 from strata.operators import sequences
+from strata.operators.dedup import latest_per_key
+from strata.operators.expectations import apply_expectations
 from strata.plans import sales
 from strata.sources.tables import read_table
 
@@ -65,13 +68,21 @@ def segment_sales_summary(summary: DataFrame) -> DataFrame:
     )
 
 
+def _completed_per_customer_and_day(orders: DataFrame) -> DataFrame:
+    counted = orders.where((F.col("status") == sales.COMPLETED) & F.col("customer_id").isNotNull())
+    return counted.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_total"))
+
+
 def daily_completed_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Completed sales per order date over exactly the orders the customer summary counts."""
-    counted = sales.completed_orders_of_refined_customers(customers, orders)
-    return counted.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+    """Completed sales per order date over exactly the orders the customer summary counts.
+
+    Orders are summed per (customer, date) before they meet the customers, as in ``segment_daily_sales``.
+    """
+    joined = _completed_per_customer_and_day(orders).join(customers.select("customer_id"), "customer_id", "left_semi")
+    return joined.groupBy("order_date").agg(
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_total").cast("decimal(20,2)").alias("total_amount"),
     )
 
 
@@ -140,6 +151,62 @@ def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def _daily_states(shaped: DataFrame, key: str, rules: list) -> DataFrame:
+    """Refined rows with the days ``_from`` to ``_until`` (excluded, null for still) on which each was its key's latest version.
+
+    ``shaped`` has the last version of every key and day. The rules apply once the days are known, so a
+    version that breaks them ends the one before it.
+    """
+    dated = shaped.withColumn("_from", utc_date("_ingested_at"))
+    following = F.lead("_from").over(Window.partitionBy(key).orderBy("_from"))
+    return apply_expectations(dated.withColumn("_until", following), rules)
+
+
+def sales_as_reported(raw_customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Completed sales per order month as each day's refresh reported them, from the rows that had arrived by then.
+
+    History is not recomputed for every day. Each order and each customer is refined once per day on
+    which it was delivered, which gives the days on which it counted. Orders of a customer with the same
+    month and days are summed, then cut to the customer's own days; what starts and ends on each day adds
+    up to the reported totals. A day counts if any row arrived on it.
+    """
+    arrived = utc_date("_ingested_at")
+    last = [
+        latest_per_key(raw.select(*columns, arrived.alias("_day")), [key, "_day"], order)
+        for raw, columns, key, order in (
+            (raw_customers, sales.CUSTOMER_COLUMNS, "customer_id", sales.CUSTOMER_VERSION_ORDER),
+            (raw_orders, sales.ORDER_COLUMNS, "order_id", sales.ORDER_VERSION_ORDER),
+        )
+    ]
+    customers = _daily_states(sales.shape_customers(last[0]), "customer_id", sales.CUSTOMER_RULES)
+    orders = _daily_states(sales.shape_orders(last[1]), "order_id", sales.ORDER_RULES)
+    counted = orders.where((F.col("status") == sales.COMPLETED) & F.col("customer_id").isNotNull())
+    month = F.trunc("order_date", "month").alias("order_month")
+    sums = counted.groupBy("customer_id", month, "_from", "_until").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+
+    known = customers.select("customer_id", F.col("_from").alias("_since"), F.col("_until").alias("_to"))
+    both = sums.join(known, "customer_id").select(
+        "order_month", "orders", "amount", F.greatest("_from", "_since").alias("start"), F.least("_until", "_to").alias("end")
+    )
+    both = both.where("end is null or start < end")
+    starts = both.select("order_month", F.col("start").alias("day"), "orders", "amount")
+    ends = both.where("end is not null").select("order_month", F.col("end").alias("day"), -F.col("orders"), -F.col("amount"))
+    steps = starts.union(ends).groupBy("order_month", "day").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+
+    by_day = Window.partitionBy("order_month").orderBy("day")
+    totals = steps.select(
+        "order_month",
+        "day",
+        F.sum("orders").over(by_day).alias("orders"),
+        F.sum("amount").over(by_day).cast("decimal(20,2)").alias("total_amount"),
+        F.lead("day").over(by_day).alias("next"),
+    )
+    days = raw_customers.select(arrived.alias("reported_on")).union(raw_orders.select(arrived)).distinct()
+    until = F.coalesce(F.date_sub("next", 1), days.agg(F.max("reported_on")).scalar())
+    daily = totals.where("orders > 0").withColumn("_until", until).withColumn("reported_on", F.explode(F.sequence("day", "_until")))
+    return daily.join(days, "reported_on", "left_semi").select("reported_on", "order_month", "orders", "total_amount")
+
+
 # Query jobs ----------------------------------------------------------------------------------
 
 
@@ -187,9 +254,7 @@ def segment_daily_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Orders are summed per (customer, date) first, so the join to customers meets one row per
     customer and day, not every order of a large customer.
     """
-    counted = orders.where((F.col("status") == sales.COMPLETED) & F.col("customer_id").isNotNull())
-    per_day = counted.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_total"))
-    joined = per_day.join(customers.select("customer_id", "segment"), "customer_id", "inner")
+    joined = _completed_per_customer_and_day(orders).join(customers.select("customer_id", "segment"), "customer_id", "inner")
     return joined.groupBy("segment", "order_date").agg(
         F.sum("_orders").cast("bigint").alias("orders"),
         F.count(F.lit(1)).cast("bigint").alias("customers"),
@@ -200,3 +265,7 @@ def segment_daily_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
 def run_segment_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, customers, orders = _refined(spark, tables_dir)
     return segment_daily_sales(customers, orders)
+
+
+def run_sales_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_as_reported(read_table(spark, tables_dir, "landed_customers"), read_table(spark, tables_dir, "landed_orders"))
