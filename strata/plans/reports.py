@@ -18,15 +18,23 @@ from strata.operators import sequences
 from strata.operators.dedup import latest_per_key
 from strata.operators.expectations import apply_expectations
 from strata.plans import sales
-from strata.sources.tables import read_table
+from strata.sources.tables import fresh_dir, read_table
 
 TOP_K = 10
 
 
-def completed_orders_missing_from_gold(raw_customers: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Completed refined orders whose customer is not a refined customer, with the reason."""
+def customer_standing(raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_id, _refined``: every delivered customer, and whether it is a refined one."""
     seen = raw_customers.select("customer_id", F.lit(False).alias("refined")).union(customers.select("customer_id", F.lit(True)))
-    known = seen.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("refined").alias("_refined"))
+    return seen.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.max("refined").alias("_refined"))
+
+
+def completed_orders_missing_from_gold(known: DataFrame, orders: DataFrame) -> DataFrame:
+    """Completed refined orders whose customer is not a refined customer, with the reason.
+
+    ``known`` is the stored ``customer_standing``. Read from a table, it is shuffled for this join alone, so
+    that Spark can split a customer with very many orders; straight from its aggregate it can't.
+    """
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
         .when(F.col("_refined").isNotNull(), F.lit("dropped_customer"))
@@ -217,7 +225,10 @@ def _refined(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def run_completed_orders_missing_from_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return completed_orders_missing_from_gold(*_refined(spark, tables_dir))
+    raw_customers, customers, orders = _refined(spark, tables_dir)
+    path = fresh_dir(spark, "customer_standing")
+    customer_standing(raw_customers, customers).write.parquet(path)
+    return completed_orders_missing_from_gold(spark.read.parquet(path), orders)
 
 
 def run_customers_without_completed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -234,22 +234,28 @@ def export_dated_csv(
     entity: str,
     date_column: str,
     columns: list[str],
-    parts_per_day: int = 4,
-) -> None:
+    parts_per_day: int | None = None,
+    rows_per_part: int = 1_000_000,
+) -> int:
     """Write each date's rows as ``<entity>_<yyyyMMdd>_<p>of<k>.csv`` files in ``landing_dir``.
 
-    A date always gets the same ``parts_per_day`` names, so writing a date again replaces all of its
-    files (missing parts are written header-only) and never leaves stale rows behind. Rows of one
-    date are spread over its parts by a hash of the row, so a large day is written by several tasks.
-    Files are first written to a staging folder of this run and then renamed into place.
+    A date gets one part for every ``rows_per_part`` rows, or always ``parts_per_day``. Its rows are spread
+    over the parts by a hash of the row, so a large day is written by many tasks. Writing a date again
+    replaces all of its files (missing and former parts are written header-only) and never leaves stale
+    rows behind. Files are first written to a staging folder of this run and then renamed into place.
+    Rows without a date belong to no file; their number is returned.
     """
     spark = df.sparkSession
     fs = Hdfs(spark)
     staging = fresh_dir(spark, f"staging_{entity}")
-    part = F.pmod(F.xxhash64(*columns), F.lit(parts_per_day))
-    staged = df.select(
-        F.date_format(date_column, "yyyyMMdd").alias("_day"), part.alias("_part"), *columns
-    ).where(F.col("_day").isNotNull())
+    day_of_row = F.date_format(date_column, "yyyyMMdd").alias("_day")
+    # One row per date, as few as the folders that are listed below.
+    sizes = {r["_day"]: r["count"] for r in df.groupBy(day_of_row).count().collect()}
+    undated = sizes.pop(None, 0)
+    parts = {day: parts_per_day or -(-rows // rows_per_part) for day, rows in sizes.items()}
+    of_day = F.broadcast(spark.createDataFrame(list(parts.items()), "_day string, _parts int"))
+    staged = df.select(day_of_row, *columns).join(of_day, "_day")
+    staged = staged.select("_day", F.pmod(F.xxhash64(*columns), "_parts").alias("_part"), *columns)
     (
         staged.repartition("_day", "_part")
         .write.partitionBy("_day", "_part")
@@ -269,8 +275,9 @@ def export_dated_csv(
             if part_is_dir and "_part=" in part_dir:
                 files = [p for p, d, size in fs.list(part_dir) if not d and p.endswith(".csv")]
                 present[int(part_dir.rstrip("/").split("_part=")[-1])] = files
-        for p in range(parts_per_day):
-            target = f"{landing_dir.rstrip('/')}/{entity}_{day}_{p}of{parts_per_day}.csv"
+        names = [f"{entity}_{day}_{p}of{parts[day]}.csv" for p in range(parts[day])]
+        for p, name in enumerate(names):
+            target = f"{landing_dir.rstrip('/')}/{name}"
             files = present.get(p, [])
             if len(files) == 1:
                 fs.rename_over(files[0], target)
@@ -278,11 +285,11 @@ def export_dated_csv(
                 # No rows hashed to this part: an empty part keeps the date's file set complete.
                 fs.write_text(target, header)
         # Parts of an earlier write of this date with another part count are emptied, not deleted.
-        current = {f"{entity}_{day}_{p}of{parts_per_day}.csv" for p in range(parts_per_day)}
         for name in sorted(existing):
-            if re.fullmatch(rf"{re.escape(entity)}_{day}_\d+of\d+\.csv", name) and name not in current:
+            if re.fullmatch(rf"{re.escape(entity)}_{day}_\d+of\d+\.csv", name) and name not in names:
                 fs.write_text(f"{landing_dir.rstrip('/')}/{name}", header)
     fs.delete(staging)
+    return undated
 
 
 def header_drift(spark: SparkSession, landing_dir: str, entity: str, schema: T.StructType) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from strata.sources import landing
-from strata.sources.tables import Hdfs, fresh_dir
+from strata.sources.tables import Hdfs, TableStore, fresh_dir
 
 
 @pytest.fixture()
@@ -109,3 +109,20 @@ def test_export_leaves_other_deliveries_of_the_day(spark, folder):
     assert "q,2027-01-01" in fs.read_text(late)
     written = [fs.read_text(p) for p, _, _ in fs.list(folder) if "of" in p.rsplit("/", 1)[-1] and p.endswith(".csv")]
     assert sum("a,2027-01-01" in text for text in written) == 1
+
+
+def test_large_days_get_more_files_and_undated_rows_are_counted(spark):
+    folder = fresh_dir(spark, "export_sizes")
+    days = "case when id < 25 then date'2027-01-01' when id < 30 then date'2027-01-02' end"
+    rows = spark.range(33).selectExpr("cast(id as string) order_id", f"{days} order_date")
+    assert landing.export_dated_csv(rows, folder, "orders", "order_date", ["order_id", "order_date"], rows_per_part=10) == 3
+    landed = {str(r.batch_date): (r.files, r.rows) for r in landing.landed_dates(folder, spark, "orders").collect()}
+    assert landed == {"2027-01-01": (3, 25), "2027-01-02": (1, 5)}
+
+
+def test_a_table_keeps_its_description(spark):
+    store = TableStore(spark, fresh_dir(spark, "described"))
+    assert store.comment("sales") is None
+    store.publish(spark.range(1), "sales", "Sales per customer, in euros: \u20ac")
+    store.publish(spark.range(2), "sales")
+    assert store.comment("sales") == "Sales per customer, in euros: \u20ac" and store.read("sales").count() == 2
