@@ -12,6 +12,7 @@ large share of all orders is reduced in every map task, and the join that follow
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -100,10 +101,10 @@ def refine_orders(raw: DataFrame, observation: Observation | None = None) -> Dat
     return apply_expectations(shape_orders(latest_orders(raw)), ORDER_RULES, observation)
 
 
-def completed_orders_per_customer(orders: DataFrame) -> DataFrame:
-    """Partial sums of completed orders per non-null customer, ready to join one-to-one."""
+def completed_orders_per_customer(orders: DataFrame, counted: Sequence[str] = (COMPLETED,)) -> DataFrame:
+    """Partial sums of completed orders (status in ``counted``) per non-null customer, ready to join one-to-one."""
     return (
-        orders.where((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull())
+        orders.where(F.col("status").isin(*counted) & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.sum("amount").alias("total_amount"),
@@ -119,9 +120,9 @@ def average(total: F.Column, n: F.Column, result: str = "decimal(14,6)") -> F.Co
     return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast(result))
 
 
-def customer_sales_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per refined customer: total, count, average and latest date of their completed orders."""
-    per_customer = completed_orders_per_customer(orders)
+def customer_sales_summary(customers: DataFrame, orders: DataFrame, counted: Sequence[str] = (COMPLETED,)) -> DataFrame:
+    """Per refined customer: total, count, average and latest date of their completed orders (status in ``counted``)."""
+    per_customer = completed_orders_per_customer(orders, counted)
     return customers.join(per_customer, "customer_id", "inner").select(
         "customer_id",
         "name",
