@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--root", required=True, help="environment root folder")
     refresh.add_argument("--landing", required=True, help="landing folder with <entity>_<yyyyMMdd>*.csv files")
     refresh.add_argument("--corrections", action="store_true", help="read taken files again that were overwritten since")
+    refresh.add_argument("--changed-columns", action="store_true", help="take files with reordered or further columns too")
     refresh.add_argument("--full-refresh", action="store_true", help="forget taken files and rebuild from all files")
     back = commands.add_parser("roll-back", help="put readers back on the tables of an earlier refresh run")
     back.add_argument("--root", required=True, help="environment root folder")
@@ -51,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         from strata.plans.refresh import refresh as run_refresh
 
-        report = run_refresh(spark, args.root, args.landing, full_refresh=args.full_refresh, fail_on_check=False, corrections=args.corrections)
+        options = {"corrections": args.corrections, "changed_columns": args.changed_columns}
+        report = run_refresh(spark, args.root, args.landing, full_refresh=args.full_refresh, fail_on_check=False, **options)
         rows = report.collect()
         for r in rows:
             print(f"{'PASS' if r.passed else 'FAIL'} {r.name}: {r.detail}")

@@ -8,8 +8,9 @@ An environment is one root folder; two roots never share data. Under it:
   tables are rebuilt from that state instead of from all history. A full refresh starts a new generation, so it forgets
   every taken file and rereads all files as they are now; the new generation becomes current only
   after it has been fully built.
-- ``generations/g<micros>/corrections/``: the present contents of landed files that were overwritten
-  after they had been taken. They stand in place of those files' rows in the raw tables.
+- ``generations/g<micros>/corrections/``: rows that stand in place of those that the ingest took, or would
+  take, from the named files: the present contents of landed files that were overwritten after they had
+  been taken, and rows copied from older raw tables, whose files are then never ingested.
 - ``releases/r<micros>/``: the refined, summary and check-report tables of one run. Readers use
   the newest release with a commit mark, which is written last, so they change over to all tables
   of a run at once and keep the old ones if a run breaks off. The mark also holds the run's entry in
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import file_name
 from strata.plans import checks, sales
-from strata.sources.landing import CUSTOMER_SCHEMA, ORDER_SCHEMA, READ_OPTIONS, IngestPaths, entity_glob, ingest_csv, read_raw
+from strata.sources.landing import CUSTOMER_SCHEMA, ORDER_SCHEMA, PROVENANCE, READ_OPTIONS, IngestPaths, entity_glob, ingest_csv, raw_schema, read_raw
 from strata.sources.logs import KeyedLog
 from strata.sources.tables import Hdfs, TableStore
 
@@ -105,9 +106,29 @@ class Environment:
             raise FileNotFoundError(f"no refresh has completed under {self.root}")
         return TableStore(self.spark, releases[-1]["tables"])
 
+    def taken_rows(self, generation: str, entity: str) -> DataFrame:
+        """The rows that the ingest took from landed files."""
+        paths = IngestPaths.under(generation, entity)
+        return read_raw(self.spark, paths, raw_schema(self.spark, paths, ENTITY_SCHEMAS[entity]))
+
     def raw(self, generation: str, entity: str) -> DataFrame:
         """All raw rows, those of corrected files as they were corrected last."""
-        return self._corrected(generation, entity, read_raw(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity]))
+        return self._corrected(generation, entity, self.taken_rows(generation, entity))
+
+    def replaced_files(self, generation: str, entity: str) -> DataFrame:
+        """``_file, copied``: names of files whose rows were corrected, or copied from other raw tables."""
+        folders = [f"{p}/files" for p in self._corrections(generation, entity)]
+        schema = "_file string, copied boolean"
+        files = self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return files.groupBy("_file").agg(F.coalesce(F.max("copied"), F.lit(False)).alias("copied"))
+
+    def raw_files(self) -> DataFrame:
+        """``file_name, copied, row_count`` for each file with rows in the raw tables of either entity."""
+        generation, found = self.current_generation(), []
+        for entity in ENTITY_SCHEMAS:
+            rows = self.raw(generation, entity).groupBy(file_name("_source_file").alias("_file")).agg(F.count("*").alias("row_count"))
+            found.append(rows.join(self.replaced_files(generation, entity), "_file", "left"))
+        return found[0].union(found[1]).select(F.col("_file").alias("file_name"), F.coalesce("copied", F.lit(False)).alias("copied"), "row_count")
 
     def _corrections(self, generation: str, entity: str) -> list[str]:
         folder = f"{generation}/corrections/{entity}"
@@ -120,12 +141,15 @@ class Environment:
             taken = kept.unionByName(self.spark.read.schema(taken.schema).parquet(f"{folder}/rows"))
         return taken
 
-    def replace_files(self, generation: str, entity: str, files: DataFrame, rows: DataFrame) -> None:
-        """Let ``rows`` (with provenance) stand for everything taken from the files named in ``files._file``."""
+    def replace_files(self, generation: str, entity: str, files: DataFrame, rows: DataFrame, copied: bool = False) -> None:
+        """Let ``rows`` (with provenance) stand for everything taken from the files named in ``files._file``.
+
+        With ``copied``, the ingest never takes those files.
+        """
         folder = f"{generation}/corrections/{entity}/{len(self._corrections(generation, entity)):06d}-{time.time_ns()}"
-        columns = [*ENTITY_SCHEMAS[entity].fieldNames(), "_source_file", "_ingested_at"]
-        rows.select(*columns).write.parquet(f"{folder}/rows")
-        files.select("_file").write.parquet(f"{folder}/files")
+        known = raw_schema(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity]).fieldNames()
+        rows.select(*[c for c in known if c in rows.columns], *PROVENANCE).write.parquet(f"{folder}/rows")
+        files.select("_file", F.lit(copied).alias("copied")).write.parquet(f"{folder}/files")
 
     def correct_files(self, generation: str, entity: str, landing_dir: str) -> int:
         """Replace the raw rows of landed files whose contents are no longer what was taken; returns their number.
@@ -167,7 +191,7 @@ class Environment:
 
     def count_taken(self, generation: str, entity: str, release: str) -> dict[str, int]:
         """Landed files and rows that no earlier run has counted; ``release`` records them as counted by this one."""
-        raw = read_raw(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity])
+        raw = self.taken_rows(generation, entity)
         records = [f"{p}/counted/{entity}" for p in self._committed("releases")]
         names = self._unseen(raw, [p for p in records if self.fs.exists(p)])
         rows = self.spark.read.schema(raw.schema).parquet(*names) if names else raw.where("false")
@@ -184,8 +208,7 @@ class Environment:
         columns = sales.CUSTOMER_COLUMNS if entity == "customers" else sales.ORDER_COLUMNS
         record = f"{state.path}/merged"
         entries = [p for p, is_dir, _ in self.fs.list(record) if not is_dir]
-        taken = read_raw(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity])
-        names = self._unseen(taken, entries)
+        names = self._unseen(self.taken_rows(generation, entity), entries)
         if self._corrections(generation, entity) and not entries:
             new_rows = raw
         else:
@@ -222,11 +245,13 @@ def refresh(
     run_time: datetime | None = None,
     fail_on_check: bool = True,
     corrections: bool = False,
+    changed_columns: bool = False,
 ) -> DataFrame:
     """Run one refresh of an environment and return its stored check report.
 
     With ``corrections``, taken files that were overwritten since are read again: exactly their rows are
-    replaced. That compares all landed files with the raw tables, so it isn't part of every run.
+    replaced. That compares all landed files with the raw tables, so it isn't part of every run, and needs
+    files with the original header. With ``changed_columns``, new files may have reordered or further columns.
     ``run_time`` stamps every row taken by this run; versions of a key rank by it.
     """
     env = Environment(spark, root)
@@ -236,7 +261,8 @@ def refresh(
         generation = current or env.new_generation()
         release = env.new_release()
         for entity, schema in ENTITY_SCHEMAS.items():
-            ingest_csv(spark, landing_dir, entity, schema, IngestPaths.under(generation, entity), stamp)
+            copied = [r["_file"] for r in env.replaced_files(generation, entity).where("copied").collect()]
+            ingest_csv(spark, landing_dir, entity, schema, IngestPaths.under(generation, entity), stamp, skip=copied, changed_columns=changed_columns)
             if corrections:
                 env.correct_files(generation, entity, landing_dir)
         taken = {entity: env.count_taken(generation, entity, release.root) for entity in ENTITY_SCHEMAS}

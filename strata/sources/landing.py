@@ -9,8 +9,10 @@ folder only see committed files). Every row gets its source path and the run's a
 
 from __future__ import annotations
 
+import csv
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -57,6 +59,8 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+PROVENANCE = ("_source_file", "_ingested_at")
+
 # Column that keeps the raw line of a row that did not parse, when ingest runs in PERMISSIVE mode.
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -134,6 +138,82 @@ def stored_schema(spark: SparkSession, landing_dir: str, entity: str, paths: Ing
     return schema
 
 
+def raw_schema(spark: SparkSession, paths: IngestPaths, schema: T.StructType) -> T.StructType:
+    """The columns of the stored raw table: ``schema``, or what later headers have widened it to."""
+    return load_schema(spark, paths.schema_file) if Hdfs(spark).exists(paths.schema_file) else schema
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``_path, _h._row, _h.value``: the first line of each text file (``_path, _block, _row, value``).
+
+    Rows of a split are read in order, so the smallest row id of the split at byte 0 is the first line.
+    """
+    return lines.where(F.col("_block") == 0).groupBy("_path").agg(F.min(F.struct("_row", "value")).alias("_h"))
+
+
+def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files with their path, the start of their split and a row id."""
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value",
+    )
+
+
+def new_headers(spark: SparkSession, landing_dir: str, entity: str, paths: IngestPaths, schema: T.StructType) -> dict[str, str]:
+    """The header line of each landed file that has no rows in the raw table yet, by file name."""
+    taken = read_raw(spark, paths, schema).select(file_name("_source_file").alias("name")).distinct()
+    known = {r.name for r in taken.collect()}
+    landed = {p: p.rsplit("/", 1)[-1] for p, is_dir, size in Hdfs(spark).list(landing_dir) if not is_dir and size}
+    new = [p for p, name in landed.items() if name.startswith(f"{entity}_") and name.endswith(".csv") and name not in known]
+    if not new:
+        return {}
+    return {r.name: r.value for r in first_lines(text_lines(spark, new)).select(file_name("_path").alias("name"), "_h.value").collect()}
+
+
+def header_columns(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def widened(stored: T.StructType, required: list[str], headers: dict[str, str]) -> T.StructType:
+    """``stored`` with the columns that only the headers have, as text.
+
+    A header is refused if it lacks a required column, repeats a name in any case, or uses that of a
+    provenance column.
+    """
+    fields = list(stored.fields)
+    for name, header in sorted(headers.items()):
+        columns = header_columns(header)
+        if missing := [c for c in required if c not in columns]:
+            raise ValueError(f"{name} lacks the columns {missing}")
+        fields += [T.StructField(c, T.StringType()) for c in columns if c not in [f.name for f in fields]]
+        every = [c.lower() for c in (*columns, *PROVENANCE)]
+        if "" in every or len(set(every)) < len(every) or len({f.name.lower() for f in fields}) < len(fields):
+            raise ValueError(f"{name} has an empty, repeated or reserved column name: {header}")
+    return T.StructType(fields)
+
+
+def by_header(lines: DataFrame, headers: dict[str, str], schema: T.StructType) -> DataFrame:
+    """Lines of CSV files (``value, _source_file``) as columns of ``schema``, by the names in each file's header.
+
+    Values are parsed as ``READ_OPTIONS`` say, so one that doesn't fit its type fails the job.
+    """
+    known = F.broadcast(lines.sparkSession.createDataFrame(list(headers.items()), "_file string, _header string"))
+    late = F.raise_error(F.concat(F.lit("landed while headers were read, so run again: "), "_source_file"))
+    rows = lines.withColumn("_file", file_name("_source_file")).join(known, "_file", "left")
+    rows = rows.withColumn("_header", F.coalesce("_header", late.cast("string"))).where((F.trim("value") != "") & (F.col("value") != F.col("_header")))
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    values = {c: [F.lit(None).cast(t)] for c, t in types.items()}
+    for k, header in enumerate(sorted(set(headers.values()))):
+        columns = header_columns(header)
+        ddl = ", ".join(f"`{c.replace('`', '``')}` {types[c]}" for c in columns)
+        rows = rows.withColumn(f"_row{k}", F.when(F.col("_header") == header, F.from_csv("value", ddl, READ_OPTIONS)))
+        for c in columns:
+            values[c].append(F.col(f"_row{k}").getField(c))
+    return rows.select(*[F.coalesce(*v).alias(c) for c, v in values.items()], "_source_file")
+
+
 #: By default the file source skips files a week older than the newest; deliveries of any age count.
 MAX_FILE_AGE = "36500d"
 
@@ -147,30 +227,37 @@ def ingest_stream(
     run_time: datetime | None = None,
     files_per_batch: int | None = None,
     mode: str = "FAILFAST",
+    skip: Sequence[str] = (),
+    headers: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a run that appends every not-yet-taken ``<entity>_*.csv`` file to the raw table, then stops.
 
     ``mode="FAILFAST"`` (the default) fails the run on a value that does not parse. With
     ``mode="PERMISSIVE"`` such a row lands with null fields and its raw line in ``_corrupt_record``,
     for a quality rule to drop or count; a changed header still fails the run.
+
+    Files named in ``skip`` count as taken without giving rows. With ``headers`` (header lines by
+    file name) columns are matched by name instead.
     """
     stamp = run_time or datetime.now(timezone.utc)
     columns = schema.fieldNames()
     if mode == "PERMISSIVE":
         schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())])
         columns = columns + [CORRUPT_RECORD]
-    reader = (
-        spark.readStream.format("csv").schema(schema).options(**READ_OPTIONS).option("mode", mode)
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .option("maxFileAge", MAX_FILE_AGE)
-    )
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.load(entity_glob(landing_dir, entity)).select(
-        *columns,
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.lit(stamp).cast("timestamp").alias("_ingested_at"),
-    )
+    if headers is None:
+        reader = reader.format("csv").schema(schema).options(**READ_OPTIONS).option("mode", mode).option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+    else:
+        reader = reader.format("text")
+    rows = reader.load(entity_glob(landing_dir, entity))
+    if skip:
+        rows = rows.where(~F.col("_metadata.file_name").isin(*skip))
+    rows = rows.select("*", F.col("_metadata.file_path").alias("_source_file"))
+    if headers is not None:
+        rows = by_header(rows, headers, schema)
+    rows = rows.select(*columns, "_source_file", F.lit(stamp).cast("timestamp").alias("_ingested_at"))
     return (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", paths.checkpoint)
@@ -188,9 +275,26 @@ def ingest_csv(
     paths: IngestPaths,
     run_time: datetime | None = None,
     mode: str = "FAILFAST",
+    skip: Sequence[str] = (),
+    changed_columns: bool = False,
 ) -> None:
-    """Run one incremental ingest to completion; raises when the stream fails (bad header or value)."""
-    query = ingest_stream(spark, landing_dir, entity, schema, paths, run_time, mode=mode)
+    """Run one incremental ingest to completion; raises when the stream fails (bad header or value).
+
+    With ``changed_columns``, files may have their columns in any order, and further ones, which the raw
+    table gets as text (null in files without them). The widened schema is stored before the rows are.
+    """
+    headers = None
+    if changed_columns:
+        if mode != "FAILFAST":
+            raise ValueError("changed columns are only taken in FAILFAST mode")
+        stored = raw_schema(spark, paths, schema)
+        headers = {name: h for name, h in new_headers(spark, landing_dir, entity, paths, stored).items() if name not in skip}
+        if not headers:
+            return
+        schema = widened(stored, schema.fieldNames(), headers)
+        if schema != stored:
+            save_schema(spark, schema, paths.schema_file)
+    query = ingest_stream(spark, landing_dir, entity, schema, paths, run_time, mode=mode, skip=skip, headers=headers)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"ingest of {entity} failed: {query.exception()}")
@@ -295,18 +399,11 @@ def export_dated_csv(
 def header_drift(spark: SparkSession, landing_dir: str, entity: str, schema: T.StructType) -> DataFrame:
     """Per file of an entity: its header against the schema's, and data lines whose fields do not parse.
 
-    Lines are read as text. A file's header is the first line of the split that starts at byte 0
-    (rows of a split are read in order, so the smallest row id there is the first line). Fields are
-    split on commas, as the files are written without quoting.
+    Fields are split on commas, as the files are written without quoting.
     """
     expected = ",".join(schema.fieldNames())
-    lines = spark.read.text(entity_glob(landing_dir, entity)).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        "value",
-    )
-    headers = lines.where(F.col("_block") == 0).groupBy("_path").agg(F.min(F.struct("_row", "value")).alias("_h"))
+    lines = text_lines(spark, entity_glob(landing_dir, entity))
+    headers = first_lines(lines)
     body = lines.join(headers.select("_path", F.col("_h._row").alias("_header_row")), "_path", "left").where(
         F.col("_row") != F.col("_header_row")
     )
