@@ -1,13 +1,17 @@
 """SentencePiece encoding and decoding as a shortest path through a weighted transducer.
 
-The transducer of a vocabulary has three parts: the normaliser (a space before the text, spaces
-written as U+2581), an arc for each piece, and arcs that spell a character outside the vocabulary in
-bytes. Composed with an input, its states are positions in the text with the piece that led there.
+The transducer of a vocabulary has three parts: the model's normaliser (often just a space before the
+text, and spaces written as U+2581), an arc for each piece, and arcs that spell a character outside the
+vocabulary in bytes. Composed with an input, its states are positions in the text with the piece that
+led there.
+
+For a unigram vocabulary the weight of an arc is the negative log probability of its piece, and the
+arcs that end at each position are relaxed in turn.
 
 For a merge vocabulary the weight of an arc is 0 if merging would leave the two neighbouring pieces
 apart, and infinite if it would join or split them otherwise. Every prefix then has exactly one path
 of finite weight, which is the shortest in the tropical semiring and equals the merged encoding.
-Since no piece has a space after another character, a line break, or a comma or the like after a
+Where no piece has a space after another character, a line break, or a comma or the like after a
 letter, words are composed one by one.
 """
 
@@ -25,6 +29,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from strata.sources.tables import read_table
 
@@ -32,6 +37,8 @@ SPACE = "▁"
 #: Encoded words and judged pairs that a task remembers; a full memory is emptied.
 REMEMBERED, LONGEST_KEPT = 400_000, 64
 NEVER = float("inf")
+#: Weight of a character outside a unigram vocabulary, beyond that of its least probable piece.
+UNKNOWN_PENALTY = 10.0
 LETTERS = "A-Za-z\u00c0-\u024f"
 #: Ranks at which the outer part of a piece changes while it is merged, with the new part.
 Edge = list[tuple[float, str]]
@@ -54,10 +61,23 @@ class Memory(dict):
 
 
 class PieceTransducer:
-    """Encodes and decodes with the pieces of a SentencePiece merge model that has byte fallback."""
+    """Encodes and decodes with the pieces of a SentencePiece merge or unigram model that has byte fallback.
+
+    Other models are refused, and so are unigram models with user-defined or unused pieces.
+    """
 
     def __init__(self, model_file: str):
-        model = SentencePieceProcessor(model_file=model_file)
+        self.model = model = SentencePieceProcessor(model_file=model_file)
+        stored = ModelProto.FromString(model.serialized_model_proto())
+        unigram = stored.trainer_spec.model_type == TrainerSpec.UNIGRAM
+        special = {ModelProto.SentencePiece.USER_DEFINED, ModelProto.SentencePiece.UNUSED}
+        if not stored.trainer_spec.byte_fallback or not (unigram or stored.trainer_spec.model_type == TrainerSpec.BPE):
+            raise ValueError(f"{model_file} is no merge or unigram model with byte fallback")
+        if unigram and special.intersection(piece.type for piece in stored.pieces):
+            raise ValueError(f"{model_file} has user-defined or unused pieces")
+        rules = stored.normalizer_spec
+        self.dummy_prefix = int(rules.add_dummy_prefix)
+        self.only_spaces = rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
         ids = range(model.get_piece_size())
         self.texts = [model.id_to_piece(i) for i in ids]
         self.bytes = {i: int(self.texts[i][3:5], 16) for i in ids if model.is_byte(i)}
@@ -73,6 +93,10 @@ class PieceTransducer:
         follow = {c for piece in self.pieces for c in re.findall(f"(?<=[{LETTERS}]).", piece)}
         marks = "".join(c for c in ".,;:!?" if c not in follow) or SPACE
         self.word = re.compile(f"{SPACE}*[{LETTERS}]+(?=[{marks}])|{SPACE}*[^{SPACE}{walls}]+|{SPACE}+|[{walls}]+")
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces):
+            self.word = re.compile("(?s:.+)")
+        self.path = self.lightest_path if unigram else self.merged_path
+        self.unknown = max(self.ranks.values()) + UNKNOWN_PENALTY
         self.words = Memory(self.composed)
         self.edges = Memory(self.grown)
         self.pairs = Memory(self.judged)
@@ -123,7 +147,19 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def path(self, word: str) -> list[str]:
+    def lightest_path(self, word: str) -> list[str]:
+        """The pieces on the path of least total weight; of equal ones, that with the longest last piece."""
+        ending = [[] if character in self.pieces else [character] for character in word]
+        for end, piece in self.arcs.iter(word):
+            ending[end].append(piece)
+        weights, led = [0.0], []
+        for end, pieces in enumerate(ending, 1):
+            weight, _, piece = min((weights[end - len(p)] + self.ranks.get(p, self.unknown), -len(p), p) for p in pieces)
+            weights.append(weight)
+            led.append(piece)
+        return self.traced(led)
+
+    def merged_path(self, word: str) -> list[str]:
         """The pieces on the only path of finite weight; a character outside the vocabulary is one piece."""
         led, pairs = list(word), self.pairs
         reached = -1
@@ -132,7 +168,12 @@ class PieceTransducer:
                 start = end - len(piece)
                 if self.edges[piece] is not None if start < 0 else pairs[led[start], piece]:
                     led[end], reached = piece, end
-        found, end = [], len(word)
+        return self.traced(led)
+
+    @staticmethod
+    def traced(led: list[str]) -> list[str]:
+        """The pieces of a path, from the piece that leads to each position."""
+        found, end = [], len(led)
         while end:
             found.append(led[end - 1])
             end -= len(led[end - 1])
@@ -148,15 +189,17 @@ class PieceTransducer:
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of a text; null and empty texts have none."""
-        words = self.word.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        if not text:
+            return []
+        words = self.word.findall(SPACE + text.replace(" ", SPACE) if self.only_spaces else self.model.normalize(text))
         return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; U+2581 comes back as a space, and bytes that aren't UTF-8 as U+FFFD."""
         if self.bytes.keys().isdisjoint(ids):
-            return "".join([self.texts[i] for i in ids if i not in self.silent]).replace(SPACE, " ")[1:]
+            return "".join([self.texts[i] for i in ids if i not in self.silent]).replace(SPACE, " ")[self.dummy_prefix :]
         data = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.texts[i].encode() for i in ids if i not in self.silent)
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return data.decode("utf-8", "replace").replace(SPACE, " ")[self.dummy_prefix :]
 
 
 @cache
@@ -180,8 +223,8 @@ def _encoder(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids, decoded`` for every row of ``docs`` (``doc_id, text``).
 
-    ``decoded`` is the text that the ids give back: the text itself, except that U+2581 becomes a
-    space and null becomes empty. Repeated rows are encoded each; other columns are ignored and an
+    ``decoded`` is the text that the ids give back: the text as the model normalises it, except that
+    U+2581 becomes a space and null becomes empty. Repeated rows are encoded each; other columns are ignored and an
     empty table gives an empty result. The model file is sent to the executors through Spark.
     """
     docs.sparkSession.sparkContext.addFile(model_file)
