@@ -95,7 +95,7 @@ class PieceTransducer:
         self.word = re.compile(f"{SPACE}*[{LETTERS}]+(?=[{marks}])|{SPACE}*[^{SPACE}{walls}]+|{SPACE}+|[{walls}]+")
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces):
             self.word = re.compile("(?s:.+)")
-        self.path = self.lightest_path if unigram else self.merged_path
+        self.leading = self.lightest if unigram else self.merged
         self.unknown = max(self.ranks.values()) + UNKNOWN_PENALTY
         self.words = Memory(self.composed)
         self.edges = Memory(self.grown)
@@ -147,8 +147,8 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def lightest_path(self, word: str) -> list[str]:
-        """The pieces on the path of least total weight; of equal ones, that with the longest last piece."""
+    def lightest(self, word: str) -> list[str]:
+        """The piece that leads to each position on its path of least total weight; of equal ones, the longest."""
         ending = [[] if character in self.pieces else [character] for character in word]
         for end, piece in self.arcs.iter(word):
             ending[end].append(piece)
@@ -157,10 +157,10 @@ class PieceTransducer:
             weight, _, piece = min((weights[end - len(p)] + self.ranks.get(p, self.unknown), -len(p), p) for p in pieces)
             weights.append(weight)
             led.append(piece)
-        return self.traced(led)
+        return led
 
-    def merged_path(self, word: str) -> list[str]:
-        """The pieces on the only path of finite weight; a character outside the vocabulary is one piece."""
+    def merged(self, word: str) -> list[str]:
+        """The piece that leads to each position on its only path of finite weight."""
         led, pairs = list(word), self.pairs
         reached = -1
         for end, piece in self.arcs.iter(word):
@@ -168,21 +168,16 @@ class PieceTransducer:
                 start = end - len(piece)
                 if self.edges[piece] is not None if start < 0 else pairs[led[start], piece]:
                     led[end], reached = piece, end
-        return self.traced(led)
+        return led
 
-    @staticmethod
-    def traced(led: list[str]) -> list[str]:
-        """The pieces of a path, from the piece that leads to each position."""
-        found, end = [], len(led)
+    def composed(self, word: str) -> tuple[int, ...]:
+        """Piece ids on the shortest path through a word, with the bytes of characters outside the vocabulary."""
+        led, found, end = self.leading(word), [], len(word)
         while end:
             found.append(led[end - 1])
             end -= len(led[end - 1])
-        return found[::-1]
-
-    def composed(self, word: str) -> tuple[int, ...]:
-        """Piece ids of a word, with the bytes of characters outside the vocabulary."""
         ids = []
-        for piece in self.path(word):
+        for piece in reversed(found):
             known = self.pieces.get(piece)
             ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
         return tuple(ids)
