@@ -2,18 +2,21 @@
 
 The digest is the SHA-256 of the text's UTF-8 bytes after lower-casing A-Z; null counts as empty.
 Documents are first counted per digest and salt, so that a text with very many copies reaches its
-bucket as a few rows. Each task then keeps an index of the digests that it is given: the filter
-answers most lookups of new texts, and a hit is verified on the stored digests.
+bucket as a few rows. Each task then takes the digests that begin with the same two bytes together, and
+keeps their groups in an index: the filter answers most lookups of new texts, and a hit is verified on
+the stored digests. So a task holds 1/65,536 of all texts' digests at most, whatever its share of them.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.lookup import with_ids
@@ -22,60 +25,71 @@ from strata.sources.tables import read_table
 
 SALTS = 16
 CELLS, KICKS = 4, 200
+#: Leading bytes of a digest that are equal within one index.
+SECTION = 2
 
 
 class CuckooIndex:
-    """A set of live digests with insertion and deletion.
+    """A record for each live digest, with insertion and deletion.
 
-    A digest may lie in two buckets of ``CELLS`` cells; each cell holds a 16-bit fingerprint and the
-    digest itself, which is only looked at when the fingerprint fits. An insertion that moves more
-    than ``KICKS`` entries doubles the buckets and places all stored digests anew.
+    A digest may lie in two buckets of ``CELLS`` cells; each cell holds a 16-bit fingerprint, the digest
+    itself, which is only looked at when the fingerprint fits, and its record. An insertion that moves
+    more than ``KICKS`` entries doubles the buckets and places all stored digests anew.
     """
 
-    def __init__(self, buckets: int = 1024):
+    def __init__(self, buckets: int = 4):
         self.size = 0
-        self.buckets: list[list[tuple[int, bytes]]] = [[] for _ in range(buckets)]
+        self.buckets: list[list[tuple[int, bytes, Any]]] = [[] for _ in range(buckets)]
+
+    def __iter__(self) -> Iterator[tuple[bytes, Any]]:
+        return ((digest, record) for bucket in self.buckets for _, digest, record in bucket)
 
     def _places(self, digest: bytes) -> tuple[int, int, int]:
         mask = len(self.buckets) - 1
         print_ = int.from_bytes(digest[8:10], "little") | 1
-        first = int.from_bytes(digest[:8], "little") & mask
+        first = int.from_bytes(digest[2:8], "little") & mask
         return print_, first, first ^ (print_ * 0x5BD1E995 & mask)
 
-    def __contains__(self, digest: bytes) -> bool:
+    def get(self, digest: bytes) -> Any:
+        """The record of a digest; None if it isn't there."""
         print_, first, second = self._places(digest)
-        return any(p == print_ and stored == digest for k in (first, second) for p, stored in self.buckets[k])
-
-    def add(self, digest: bytes) -> bool:
-        """Store a digest; false if it is there already."""
-        if digest in self:
+        for k in (first, second):
+            for p, stored, record in self.buckets[k]:
+                if p == print_ and stored == digest:
+                    return record
+        return None
+
+    def add(self, digest: bytes, record: Any = True) -> bool:
+        """Store a digest with its record; false if it is there already."""
+        if self.get(digest) is not None:
             return False
-        self._place(digest)
+        self._place(digest, record)
         self.size += 1
         return True
 
     def discard(self, digest: bytes) -> bool:
         """Remove a digest; false if it isn't there."""
-        print_, first, second = self._places(digest)
+        _, first, second = self._places(digest)
         for k in (first, second):
-            if (print_, digest) in self.buckets[k]:
-                self.buckets[k].remove((print_, digest))
-                self.size -= 1
-                return True
+            for cell, (_, stored, _) in enumerate(self.buckets[k]):
+                if stored == digest:
+                    del self.buckets[k][cell]
+                    self.size -= 1
+                    return True
         return False
 
-    def _place(self, digest: bytes) -> None:
+    def _place(self, digest: bytes, record: Any) -> None:
         for kick in range(KICKS):
             print_, first, second = self._places(digest)
             k = min(first, second, key=lambda b: len(self.buckets[b]))
-            self.buckets[k].append((print_, digest))
+            self.buckets[k].append((print_, digest, record))
             if len(self.buckets[k]) <= CELLS:
                 return
-            digest = self.buckets[k].pop(kick % CELLS)[1]
-        stored = [digest, *(d for bucket in self.buckets for _, d in bucket)]
+            _, digest, record = self.buckets[k].pop(kick % CELLS)
+        stored = [(digest, record), *self]
         self.buckets = [[] for _ in range(2 * len(self.buckets))]
-        for digest in stored:
-            self._place(digest)
+        for entry in stored:
+            self._place(*entry)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,23 +103,59 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "digest"])
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each digest of the task, with its largest document and the number of its rows."""
-    index, best = CuckooIndex(), {}
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, tuple, int]]:
+    """Each live digest of the task with its last document and the number of its rows, from entries sorted by section.
+
+    Entries with a negative number of rows take documents away; a digest without rows leaves the index.
+    """
+    index, section = CuckooIndex(), b""
     for batch in batches:
         for digest, doc, row, rows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if digest[:SECTION] != section:
+                yield from ((d, *record) for d, record in index if record[1] > 0)
+                index, section = CuckooIndex(), digest[:SECTION]
             order = (doc is not None, doc or 0, row)
-            if index.add(digest):
-                best[digest] = (order, rows)
-            else:
-                known, count = best[digest]
-                best[digest] = (max(known, order), count + rows)
-    items = list(best.items())
-    for k in range(0, len(items), 10_000):
-        part = items[k : k + 10_000]
-        ids = pa.array([o[1] if o[0] else None for _, (o, _) in part], pa.int64())
-        rows = (pa.array([v[0][2] for _, v in part], pa.int64()), pa.array([v[1] for _, v in part], pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in part], pa.binary()), ids, *rows], ["digest", "keep_id", "keep_row", "group_size"])
+            record = index.get(digest)
+            if record is None:
+                index.add(digest, [order, rows])
+                continue
+            record[:] = max(record[0], order), record[1] + rows
+            if not record[1]:
+                index.discard(digest)
+    yield from ((d, *record) for d, record in index if record[1] > 0)
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = _groups(batches)
+    while part := list(islice(groups, 10_000)):
+        ids = pa.array([order[1] if order[0] else None for _, order, _ in part], pa.int64())
+        rows = (pa.array([order[2] for _, order, _ in part], pa.int64()), pa.array([n for _, _, n in part], pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array([d for d, _, _ in part], pa.binary()), ids, *rows], ["digest", "keep_id", "keep_row", "group_size"])
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(_digests, "doc_id long, digest binary")
+
+
+def _indexed(digests: DataFrame, rows: Column) -> DataFrame:
+    """``digest, keep_id, keep_row, group_size`` for each digest of ``doc_id, digest, row``; ``rows`` counts its rows."""
+    order = F.struct(F.col("doc_id").isNotNull(), "doc_id", "row")
+    counted = digests.groupBy("digest", (F.col("row") % SALTS).alias("salt")).agg(F.max(order).alias("last"), rows.alias("rows"))
+    entries = counted.select("digest", "last.doc_id", "last.row", "rows").repartition("digest")
+    sections = entries.sortWithinPartitions(F.substring("digest", 1, SECTION))
+    return sections.mapInArrow(_index, "digest binary, keep_id long, keep_row long, group_size long")
+
+
+def live_texts(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``text_sha256, n_docs`` for each text that ``docs`` still hold once the rows of ``removed`` are taken away.
+
+    Both have ``doc_id, text``. Each row of ``removed`` takes away one row with an equal text, whatever its
+    id; rows without such a text are ignored. New documents whose digest isn't here are new texts.
+    """
+    changes = _digested(docs).withColumn("change", F.lit(1)).union(_digested(removed).withColumn("change", F.lit(-1)))
+    changes = changes.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    return _indexed(changes, F.sum("change")).select(F.lower(F.hex("digest")).alias("text_sha256"), F.col("group_size").alias("n_docs"))
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -115,13 +165,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     none, exactly one stays. Null and empty texts are equal. Other columns are ignored and an empty
     table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    digests = texts.mapInArrow(_digests, "doc_id long, digest binary")
-    digests = digests.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    order = F.struct(F.col("doc_id").isNotNull(), "doc_id", "row")
-    counted = digests.groupBy("digest", (F.col("row") % SALTS).alias("salt")).agg(F.max(order).alias("last"), F.count("*").alias("rows"))
-    entries = counted.select("digest", "last.doc_id", "last.row", "rows").repartition("digest")
-    best = entries.mapInArrow(_index, "digest binary, keep_id long, keep_row long, group_size long")
+    digests = _digested(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    best = _indexed(digests, F.count("*"))
     return digests.join(best, "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )

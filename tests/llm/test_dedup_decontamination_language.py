@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from strata.llm.decontamination import contaminated
-from strata.llm.exact_dedup import CuckooIndex, exact_duplicates
+from strata.llm.exact_dedup import CuckooIndex, exact_duplicates, live_texts
 from strata.llm.language_mixture import detect_languages, fit_languages, keep_known_languages, run_document_languages
 from strata.sources.tables import read_table
 
@@ -25,8 +25,8 @@ def test_cuckoo_index_follows_insertions_and_deletions():
         else:
             assert index.discard(digest) == (digest in live)
             live.discard(digest)
-        assert (digest in index) == (digest in live)
-    assert index.size == len(live)
+        assert (index.get(digest) is not None) == (digest in live)
+    assert index.size == len(live) and {d for d, _ in index} == live
 
 
 def test_exact_duplicates_match_grouping(spark):
@@ -43,6 +43,17 @@ def test_exact_duplicates_match_grouping(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_removed_documents_leave_the_index(spark):
+    rng = random.Random(4)
+    docs = [(k, f"Text {rng.randrange(150)}") for k in range(900)] + [(900, None), (901, "")]
+    removed = rng.sample(docs[:900], 700) + [(5, "never held"), (900, "")]
+    left = Counter((t or "").lower() for _, t in docs)
+    left.subtract((t or "").lower() for _, t in removed)
+    found = live_texts(*(spark.createDataFrame(rows, "doc_id long, text string") for rows in (docs, removed))).collect()
+    assert {tuple(r) for r in found} == {(hashlib.sha256(t.encode()).hexdigest(), n) for t, n in left.items() if n > 0}
+    assert len(found) < 151
+
+
 def test_items_are_found_with_other_values_but_not_by_chance(spark):
     """Invented texts: an item as it is, with consistent new values, with mixed-up values, and unrelated ones."""
     filler = "the river runs slowly past the old mill and nobody counts the hours "
