@@ -232,20 +232,20 @@ def run_merge_order_versions(spark: SparkSession, tables_dir: str, compact_every
     """Apply each delivery run's order rows, in arrival order, to a stored latest-version state.
 
     The raw rows are tagged with their run (a broadcast join with the list of run stamps, one row
-    per run) and written once partitioned by run, so each run then reads only its own partition.
-    The state is a ``KeyedLog`` ranked by the version order: a run appends only its own rows, a stored
-    row is displaced only by a row that wins, and every ``compact_every`` runs a snapshot of the
-    winners bounds what later reads scan. Writing a run again replaces that run's rows.
+    per run) and written once partitioned by run, each run in a few files, so each run then reads only
+    its own folder. The state is a ``KeyedLog`` ranked by the version order: a run appends only its own
+    rows, a stored row is displaced only by a row that wins, and snapshots of the winners, due at most
+    every ``compact_every`` runs, bound what later reads scan. Writing a run again replaces that run's rows.
     """
     raw = read_table(spark, tables_dir, "landed_orders").select(*ORDER_COLUMNS)
     stamps = [r[0] for r in raw.select("_ingested_at").distinct().orderBy("_ingested_at").collect()]
     runs = spark.createDataFrame(list(enumerate(stamps)), "_run int, _ingested_at timestamp")
     work = fresh_dir(spark, "order_runs")
-    raw.join(F.broadcast(runs), "_ingested_at").write.partitionBy("_run").parquet(f"{work}/runs")
-    by_run = spark.read.parquet(f"{work}/runs")
+    tagged = raw.join(F.broadcast(runs), "_ingested_at").hint("rebalance", F.col("_run"))
+    tagged.select("_run", *ORDER_COLUMNS).write.partitionBy("_run").parquet(f"{work}/runs")
     state = KeyedLog(f"{work}/state", ["order_id"], ORDER_VERSION_ORDER, compact_every)
     for run_id in range(len(stamps)):
-        state.append(by_run.where(F.col("_run") == run_id).select(*ORDER_COLUMNS), run_id)
+        state.append(spark.read.schema(ORDER_ROWS).parquet(f"{work}/runs/_run={run_id}"), run_id)
     return state.read(spark, ORDER_ROWS).select(*ORDER_COLUMNS)
 
 

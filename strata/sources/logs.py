@@ -1,10 +1,12 @@
 """Keyed logs: latest-row-per-key state kept as appended batches plus periodic snapshots.
 
-A ``KeyedLog`` stores each batch of rows under ``batches/batch=<id>`` and, every ``compact_every``
-batches, a snapshot holding only the winning row per key up to that batch under
-``snapshots/upto=<id>``. Reading takes the newest committed snapshot plus the batches after it and
-keeps the winning row per key, so a batch costs a write of its own rows and reads stay bounded by
-the state plus the batches since the last snapshot.
+A ``KeyedLog`` stores each batch of rows under ``batches/batch=<id>`` and, from time to time, a
+snapshot holding only the winning row per key up to that batch under ``snapshots/upto=<id>``. Reading
+takes the newest committed snapshot plus the batches after it and keeps the winning row per key.
+
+Every ``compact_every`` batches a new snapshot is written if the batches since the last one have grown
+as large as it. So a read scans about twice the state, plus ``compact_every`` batches, at most, and all
+snapshots together cost in proportion to the rows appended, however many batches bring them.
 
 The winner per key is the greatest row under ``order`` (nulls losing), then the latest batch; with
 no ``order`` the latest batch wins. A row with ``_deleted = true`` is a tombstone: the key is absent
@@ -31,6 +33,7 @@ class KeyedLog:
         self.keys = list(keys)
         self.order = list(order or [])
         self.compact_every = compact_every
+        self._batch_bytes: dict[int, int] = {}
 
     @property
     def batches(self) -> str:
@@ -41,9 +44,10 @@ class KeyedLog:
         return f"{self.path}/snapshots"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of rows; every ``compact_every`` batches also write a snapshot."""
+        """Store one batch of rows; every ``compact_every`` batches also write a snapshot if it is due."""
         rows.write.mode("overwrite").parquet(f"{self.batches}/batch={batch_id:012d}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        self._batch_bytes.pop(batch_id, None)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0 and self._snapshot_due(rows.sparkSession, batch_id):
             self._snapshot(rows.sparkSession, batch_id)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
@@ -61,6 +65,19 @@ class KeyedLog:
                     done.append((mark, path))
         return max(done) if done else None
 
+    def _snapshot_due(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether the batches since the last snapshot are as large as it, or ``batch_id`` is written again and has one."""
+        fs = Hdfs(spark)
+        last = self._latest_snapshot(spark, batch_id - 1)
+        if last is None or fs.exists(f"{self.snapshots}/upto={batch_id:012d}"):
+            return True
+        mark, folder = last
+        later = range(mark + 1, batch_id + 1)
+        for b in later:
+            if b not in self._batch_bytes:
+                self._batch_bytes[b] = fs.size(f"{self.batches}/batch={b:012d}")
+        return sum(self._batch_bytes[b] for b in later) >= fs.size(folder)
+
     def log(self, spark: SparkSession, upto: int | None = None, snapshot_upto: int | None = None) -> DataFrame | None:
         """Every stored row up to ``upto`` that can still win: the newest snapshot plus later batches.
 

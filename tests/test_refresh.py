@@ -103,3 +103,11 @@ def test_a_batch_written_again_is_not_hidden_by_its_old_snapshot(spark):
     log.append(spark.createDataFrame([("a", 1)], "k string, v int"), 0)
     log.append(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
     assert sorted(r.k for r in log.read(spark).collect()) == ["a", "b"]
+
+
+def test_snapshots_of_a_growing_log_stay_in_proportion_to_its_batches(spark):
+    log, fs = KeyedLog(fresh_dir(spark, "log"), ["k"], compact_every=1), Hdfs(spark)
+    for b in range(12):
+        log.append(spark.range(b * 5000, (b + 1) * 5000).toDF("k"), b)
+    assert fs.size(log.snapshots) <= 2 * fs.size(log.batches)
+    assert log.read(spark).distinct().count() == 60_000
