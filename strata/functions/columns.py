@@ -85,7 +85,7 @@ def shortest_text(x: str | Column) -> Column:
     """Shortest decimal text of a double with no exponent, e.g. 100000000 for 1e8 and 12.5 for 12.50.
 
     The digits are those of the double's own text, with the point moved by its exponent. Null, NaN and
-    infinity give null.
+    infinity give null. Most numbers have no exponent and only lose their last zeros.
     """
     text = col(x).cast("double").cast("string")
     pattern = r"^(-?)(\d+)\.(\d+)(?:E(-?\d+))?$"
@@ -97,7 +97,12 @@ def shortest_text(x: str | Column) -> Column:
         .when(point >= F.length(digits), F.rpad(digits, point, "0"))
         .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits))))
     )
-    return F.when(col(x) == 0, F.lit("0")).when(text.rlike(pattern), F.concat(F.regexp_extract(text, pattern, 1), plain))
+    no_exponent = text.contains(".") & ~text.contains("E")
+    return (
+        F.when(col(x) == 0, F.lit("0"))
+        .when(no_exponent, F.rtrim(F.rtrim(text, F.lit("0")), F.lit(".")))
+        .when(text.rlike(pattern), F.concat(F.regexp_extract(text, pattern, 1), plain))
+    )
 
 
 def exact_rate(lost: Column, total: Column) -> Column:
