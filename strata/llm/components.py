@@ -20,13 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         known = labels.select(F.col("node").alias("b"), F.col("component_id").alias("near"))
         near = ends.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        stepped = labels.join(near, "node").select("node", "component_id", F.least("component_id", "near").alias("next"))
+        # Stored, since three sides of the next join read it.
+        stepped = labels.join(near, "node").select("node", "component_id", F.least("component_id", "near").alias("next")).checkpoint()
+        if stepped.where("next < component_id").isEmpty():
+            return labels
         beyond = stepped.select(F.col("node").alias("next"), F.col("next").alias("beyond")).where("beyond < next")
         beyond = beyond.join(stepped.select("next").distinct(), "next", "left_semi")
-        moved = stepped.join(beyond, "next", "left").select(
-            "node", F.least("next", "beyond").alias("component_id"), (F.least("next", "beyond") < F.col("component_id")).alias("changed")
-        )
-        moved = moved.checkpoint()
-        labels = moved.select("node", "component_id")
-        if moved.where("changed").isEmpty():
-            return labels
+        labels = stepped.join(beyond, "next", "left").select("node", F.least("next", "beyond").alias("component_id")).checkpoint()
