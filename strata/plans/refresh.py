@@ -34,7 +34,7 @@ from strata.functions.columns import file_name
 from strata.plans import checks, sales
 from strata.sources.landing import CUSTOMER_SCHEMA, ORDER_SCHEMA, PROVENANCE, READ_OPTIONS, IngestPaths, entity_glob, ingest_csv, raw_schema, read_raw
 from strata.sources.logs import KeyedLog
-from strata.sources.tables import Hdfs, TableStore
+from strata.sources.tables import CODEC, Hdfs, TableStore
 
 ENTITY_SCHEMAS = {"customers": CUSTOMER_SCHEMA, "orders": ORDER_SCHEMA}
 LATEST_STATE = {
@@ -148,7 +148,7 @@ class Environment:
         """
         folder = f"{generation}/corrections/{entity}/{len(self._corrections(generation, entity)):06d}-{time.time_ns()}"
         known = raw_schema(self.spark, IngestPaths.under(generation, entity), ENTITY_SCHEMAS[entity]).fieldNames()
-        rows.select(*[c for c in known if c in rows.columns], *PROVENANCE).write.parquet(f"{folder}/rows")
+        rows.select(*[c for c in known if c in rows.columns], *PROVENANCE).write.parquet(f"{folder}/rows", compression=CODEC)
         files.select("_file", F.lit(copied).alias("copied")).write.parquet(f"{folder}/files")
 
     def correct_files(self, generation: str, entity: str, landing_dir: str) -> int:

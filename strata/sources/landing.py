@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.columns import batch_date, file_name
-from strata.sources.tables import Hdfs, fresh_dir
+from strata.sources.tables import CODEC, Hdfs, fresh_dir
 
 CUSTOMER_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ("customer_id", "name", "email", "segment")]
@@ -260,6 +260,7 @@ def ingest_stream(
     rows = rows.select(*columns, "_source_file", F.lit(stamp).cast("timestamp").alias("_ingested_at"))
     return (
         rows.writeStream.format("parquet")
+        .option("compression", CODEC)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .queryName(f"ingest_{entity}_{abs(hash(paths.checkpoint)) % 10**8}")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.sources.tables import Hdfs
+from strata.sources.tables import CODEC, Hdfs
 
 DELETED = "_deleted"
 
@@ -45,7 +45,7 @@ class KeyedLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch of rows; every ``compact_every`` batches also write a snapshot if it is due."""
-        rows.write.mode("overwrite").parquet(f"{self.batches}/batch={batch_id:012d}")
+        rows.write.mode("overwrite").parquet(f"{self.batches}/batch={batch_id:012d}", compression=CODEC)
         self._batch_bytes.pop(batch_id, None)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0 and self._snapshot_due(rows.sparkSession, batch_id):
             self._snapshot(rows.sparkSession, batch_id)
@@ -104,7 +104,7 @@ class KeyedLog:
         winners = self._winners(self.log(spark, batch_id, snapshot_upto=batch_id - 1))
         if DELETED in winners.columns:
             winners = winners.where(~F.coalesce(F.col(DELETED), F.lit(False)))
-        winners.drop("batch").write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id:012d}")
+        winners.drop("batch").write.mode("overwrite").parquet(f"{self.snapshots}/upto={batch_id:012d}", compression=CODEC)
 
     def read(self, spark: SparkSession, schema: str | None = None, upto: int | None = None) -> DataFrame:
         """The winning row of every live key, over all batches or those up to ``upto``."""
