@@ -53,8 +53,11 @@ def days_before(ts: Column, days: int) -> Column:
 
 
 def file_name(path: str | Column) -> Column:
-    """Last segment of a file path or URI."""
-    return F.regexp_extract(col(path), r"([^/]*)$", 1)
+    """Last segment of a file path or URI.
+
+    Jobs take it of every row, so it must not be a regular expression: one is tried from each character of the path.
+    """
+    return F.substring_index(col(path), "/", -1)
 
 
 def batch_date(path: str | Column) -> Column:
@@ -97,7 +100,8 @@ def shortest_text(x: str | Column) -> Column:
         .when(point >= F.length(digits), F.rpad(digits, point, "0"))
         .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, F.length(digits))))
     )
-    no_exponent = text.contains(".") & ~text.contains("E")
+    size = F.abs(col(x).cast("double"))
+    no_exponent = (size >= 1e-3) & (size < 1e7)
     return (
         F.when(col(x) == 0, F.lit("0"))
         .when(no_exponent, F.rtrim(F.rtrim(text, F.lit("0")), F.lit(".")))

@@ -27,7 +27,7 @@ import json
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import file_name
@@ -164,19 +164,29 @@ class Environment:
         landed = self.spark.read.schema(schema).options(**READ_OPTIONS).csv(entity_glob(landing_dir, entity))
         landed = landed.select("*", F.col("_metadata.file_path").alias("_source_file"))
         values = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in schema.fieldNames()]).cast("decimal(20,0)")
-        content = (F.count("*").alias("rows"), F.sum(values).alias("hashes"))
-        before = taken.groupBy(file_name("_source_file").alias("_file")).agg(*content, F.min(F.struct("_ingested_at", "_source_file")).alias("first"))
-        after = landed.groupBy(file_name("_source_file").alias("_file")).agg(F.struct(*content).alias("now"))
+        content = (F.sum("rows").alias("rows"), F.sum("hashes").alias("hashes"))
+        before, after = self._contents(taken, values, "_ingested_at"), self._contents(landed, values)
+        before = before.groupBy("_file").agg(*content, F.min(F.struct("_ingested_at", "_source_file")).alias("first"))
+        after = after.groupBy("_file").agg(F.struct(*content).alias("now"))
         changed = after.join(before, "_file", "full").where(~F.col("now").eqNullSafe(F.struct("rows", "hashes")))
         here = self.spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p, _, _ in self.fs.list(landing_dir)], "_file string")
         changed = changed.join(here, "_file", "left_semi").select("_file", "first").checkpoint()
-        count = changed.count()
-        if count:
-            rows = landed.withColumn("_file", file_name("_source_file")).join(F.broadcast(changed), "_file")
+        names = [r["_file"] for r in changed.select("_file").collect()]
+        if names:
+            # The filter on names lets Spark skip all other files.
+            rows = landed.where(F.col("_metadata.file_name").isin(names)).withColumn("_file", file_name("_source_file")).join(F.broadcast(changed), "_file")
             stamp = F.coalesce("first._ingested_at", F.current_timestamp())
             rows = rows.select(*schema.fieldNames(), F.coalesce("first._source_file", "_source_file").alias("_source_file"), stamp.alias("_ingested_at"))
             self.replace_files(generation, entity, changed, rows)
-        return count
+        return len(names)
+
+    def _contents(self, rows: DataFrame, values: Column, *columns: str) -> DataFrame:
+        """Number and hash sum of the rows of each path (and ``columns``), with the file name.
+
+        Only these few sums are then merged by name, so no rows need sorting for the earliest arrival.
+        """
+        sums = rows.groupBy("_source_file", *columns).agg(F.count("*").alias("rows"), F.sum(values).alias("hashes"))
+        return sums.withColumn("_file", file_name("_source_file"))
 
     def latest_state(self, generation: str, entity: str) -> KeyedLog:
         """The latest-version state; it begins anew with every correction, since a replaced row may have won."""
